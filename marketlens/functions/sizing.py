@@ -1,0 +1,22 @@
+"""Broadcasting only what is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Row bound under which a lookup table is shipped to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``df`` only after checking its row count.
+
+    The check reads at most ``max_rows + 1`` rows.  Above the bound the table
+    is returned unhinted, and the planner (with adaptive execution) chooses a
+    shuffle join instead.  Use this for lookups such as the category
+    translation whose size does not grow with the orders.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
