@@ -313,3 +313,53 @@ def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reviews.seller_scorecard(t.orders, t.items, t.reviews)
+
+
+# Models --------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.operators import models
+    return models.customer_kmeans_segments(rfm_metrics(spark, folder))
+
+
+def customer_repeat_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.operators import models
+    t = Tables(spark, folder)
+    return models.customer_repeat_propensity(t.orders, t.customers, t.payments)
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.operators import models
+    t = Tables(spark, folder)
+    return models.late_delivery_classifier(t.orders, t.customers, t.items, t.sellers, t.products)
+
+
+def review_score_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.operators import models
+    t = Tables(spark, folder)
+    return models.review_score_classifier(t.orders, t.items, t.reviews, t.sellers, t.customers,
+                                          t.products)
+
+
+def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.operators import models
+    t = Tables(spark, folder)
+    return models.hotspot_clusters(t.orders, t.customers, t.geolocation)
+
+
+# Facts and reference data ------------------------------------------------------
+
+def order_line_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the order-line fact table partitioned by purchase month; return its rows."""
+    from marketlens.operators import facts
+    t = Tables(spark, folder)
+    out = out_dir or work_folder(spark, "order_line_facts")
+    table = facts.order_line_facts(t.orders, t.items, t.customers, t.sellers, t.products, t.translation)
+    path = committed.write_version(table, f"{out}/order_line_facts", partition_by=["purchase_month"])
+    return spark.read.parquet(path).select(*facts.FACT_COLUMNS)
+
+
+def city_name_standardization(spark: SparkSession, folder: str) -> DataFrame:
+    from marketlens.operators import facts
+    t = Tables(spark, folder)
+    return facts.city_name_standardization(t.customers, t.sellers, t.geolocation)

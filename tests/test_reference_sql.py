@@ -61,3 +61,30 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, duck_sf001, name, sql, ordered):
     df = getattr(jobs, name)(spark, sf001)
     assert_matches_sql(df, duck_sf001, sql, ordered=ordered)
+
+
+WRITING_CASES = [
+    ("order_line_facts", "ORDER_LINE_FACTS_SQL", "facts"),
+    ("dedupe_source_rows", "DEDUPED_ROW_COUNTS_SQL", "quality"),
+    ("ingest_marketplace_tables", "INGEST_ROW_COUNTS_SQL", "quality"),
+]
+
+
+@pytest.mark.parametrize("name,constant,module", WRITING_CASES, ids=[c[0] for c in WRITING_CASES])
+def test_writing_job_matches_reference_sql(spark, sf001, duck_sf001, scratch, name, constant, module):
+    import importlib
+
+    sql = getattr(importlib.import_module(f"marketlens.operators.{module}"), constant)
+    df = getattr(jobs, name)(spark, sf001, out_dir=scratch)
+    assert_matches_sql(df, duck_sf001, sql)
+
+
+def test_report_run_resumes_and_matches_row_counts(spark, sf001, duck_sf001, scratch):
+    from marketlens.plans import report_run
+
+    first = report_run.run_reports(spark, sf001, scratch, report_run.REPORTS[:4]).collect()
+    assert [r.report for r in first] == list(report_run.REPORTS[:4])
+    full = report_run.run_reports(spark, sf001, scratch)
+    assert_matches_sql(full, duck_sf001, report_run.REPORT_ROW_COUNTS_SQL)
+    again = report_run.run_reports(spark, sf001, scratch).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, full.collect()))
