@@ -56,6 +56,22 @@ def duck_sf001(sf001):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd}/{name}.parquet')")
+    yield con
+    con.close()
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

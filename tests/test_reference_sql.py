@@ -63,6 +63,13 @@ def test_job_matches_reference_sql(spark, sf001, duck_sf001, name, sql, ordered)
     assert_matches_sql(df, duck_sf001, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name, sql, ordered):
+    """The small table folder full of NULLs, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd)
+    assert_matches_sql(df, duck_odd, sql, ordered=ordered)
+
+
 WRITING_CASES = [
     ("order_line_facts", "ORDER_LINE_FACTS_SQL", "facts"),
     ("dedupe_source_rows", "DEDUPED_ROW_COUNTS_SQL", "quality"),
