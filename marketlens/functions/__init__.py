@@ -10,10 +10,8 @@ from marketlens.functions.expressions import (
     valid_timeline,
     whole_hours,
 )
-from marketlens.functions.sizing import broadcast_if_small
 
 __all__ = [
-    "broadcast_if_small",
     "exact_mean",
     "is_delivered",
     "month_label",

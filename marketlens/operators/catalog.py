@@ -20,7 +20,6 @@ from marketlens.functions.expressions import (
     sunday_week_label,
     valid_timeline,
 )
-from marketlens.functions.sizing import broadcast_if_small
 from marketlens.operators.cleaning import impute_category
 
 MONEY_SUM = "decimal(22,2)"
@@ -30,10 +29,12 @@ def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame
     """``(product_id, category)`` for every product with an English category.
 
     The translation table has one row per source category and does not grow
-    with the orders; it is broadcast after a size check.
+    with the orders; the planner broadcasts it when its file statistics stay
+    under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge joins it
+    otherwise.
     """
-    names = broadcast_if_small(translation.select(
-        "product_category_name", F.col("product_category_name_english").alias("category")))
+    names = translation.select(
+        "product_category_name", F.col("product_category_name_english").alias("category"))
     return (impute_category(products).select("product_id", "product_category_name")
             .join(names, "product_category_name")
             .select("product_id", "category"))

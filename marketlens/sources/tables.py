@@ -2,9 +2,11 @@
 
 A *table folder* holds one Parquet dataset per table, named
 ``<table>.parquet`` (the orders table is ``shop_orders``).  Every table is
-read with its declared column names and types, bound by name, so a file with
-extra or reordered columns still loads correctly and a missing column fails
-early.
+read with its declared schema: Parquet binds columns by name, so extra or
+reordered columns load correctly, a column of the wrong type fails the scan,
+and no footer has to be read to infer a schema.  Raw sources, where a column
+may be missing altogether, go through :mod:`marketlens.sources.ingest`,
+which checks every declared column with :func:`bind_by_name`.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a table folder with its declared schema."""
-    return bind_by_name(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 class Tables:

@@ -98,7 +98,7 @@ def test_distributed_ntile_equals_window_ntile(spark, n):
     # Many equal metric values, as with order counts, spread over several partitions.
     df = spark.createDataFrame([(f"id{i:04d}", i % 3) for i in range(n)], "id string, v int").repartition(5)
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = ranking.add_ntile(df, 5, order, "tile").select("id", "tile")
+    got = ranking.add_ntile(df, 5, order, "tile", local_limit=0).select("id", "tile")
     expected = df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("tile"))
     assert sorted(got.collect()) == sorted(expected.collect())
 
@@ -262,3 +262,13 @@ def test_validity_never_null(spark):
     df = spark.createDataFrame([(None, None), (None, D(2018, 1, 1))],
                                "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz")
     assert [r.v for r in df.select(valid_timeline().alias("v")).collect()] == [True, False]
+
+
+def test_rfm_scores_distributed_path_matches_single_task_path(spark, sf001):
+    from marketlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    metrics = customers.rfm_metrics(t.orders, t.customers, t.payments)
+    distributed = customers.rfm_scores(metrics, local_limit=0).collect()
+    single = customers.rfm_scores(metrics).collect()
+    assert sorted(distributed) == sorted(single)
