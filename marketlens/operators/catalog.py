@@ -291,7 +291,54 @@ def category_review_distribution(orders: DataFrame, items: DataFrame, products:
                          ratio(F.col("reviews"), total).alias("share"))
 
 
-_VALID = ("(o.order_purchase_timestamp < o.order_delivered_customer_date "
+def seller_revenue_concentration(orders: DataFrame, items: DataFrame, products: DataFrame,
+                                 translation: DataFrame, top_n: int = 3) -> DataFrame:
+    """How much of each category's item revenue its largest sellers hold.
+
+    Over the lines of valid delivered orders, per English category:
+    ``total_revenue``, the number of ``sellers``, the largest seller
+    (``top_seller_id``, ties to the smaller id) and its ``top_seller_share``,
+    the share of the ``top_n`` largest sellers (``top_sellers_share``) and the
+    Herfindahl-Hirschman index ``hhi`` (sum of squared percentage shares,
+    10000 for a single seller).  Shares are NULL when a category earned
+    nothing.
+
+    Lines are summed per (product, seller) before the category lookup and per
+    (category, seller) after it, so the hot seller is reduced map-side.  The
+    top sellers come from a ``row_number`` filter, which Spark turns into a
+    partial group limit before the shuffle: each map task sends at most
+    ``top_n`` rows per category, however many sellers a category has.
+    """
+    lines = valid_order_lines(orders, items, delivered_only=True)
+    per_product_seller = (lines.groupBy("product_id", "seller_id")
+                          .agg(F.sum("price").alias("_revenue")))
+    per_seller = (per_product_seller.join(product_categories(products, translation), "product_id")
+                  .groupBy("category", "seller_id")
+                  .agg(F.sum("_revenue").alias("_revenue")))
+    revenue = F.col("_revenue")
+    totals = (per_seller.groupBy("category")
+              .agg(F.sum(revenue).cast(MONEY_SUM).alias("total_revenue"),
+                   F.count(F.lit(1)).alias("sellers"),
+                   F.sum(revenue.cast("double") * revenue.cast("double")).alias("_squares")))
+    order = Window.partitionBy("category").orderBy(revenue.desc(), F.col("seller_id").asc())
+    top = (per_seller.withColumn("_rank", F.row_number().over(order))
+           .where(F.col("_rank") <= top_n)
+           .groupBy("category")
+           .agg(F.max(F.when(F.col("_rank") == 1, F.col("seller_id"))).alias("top_seller_id"),
+                F.sum(F.when(F.col("_rank") == 1, revenue)).alias("_top1"),
+                F.sum(revenue).alias("_top")))
+    total = F.col("total_revenue")
+    return (totals.join(top, "category")
+            .select("category", "total_revenue", "sellers", "top_seller_id",
+                    ratio(F.col("_top1"), total).alias("top_seller_share"),
+                    ratio(F.col("_top"), total).alias("top_sellers_share"),
+                    (F.lit(10000.0) * F.try_divide(F.col("_squares"),
+                                                  total.cast("double") * total.cast("double")))
+                    .alias("hhi"))
+            .orderBy(F.col("top_seller_share").desc_nulls_last(), F.col("category").asc()))
+
+
+_VALID =("(o.order_purchase_timestamp < o.order_delivered_customer_date "
           "OR o.order_delivered_customer_date IS NULL)")
 
 _CATS = """
@@ -397,3 +444,22 @@ SELECT category, review_score, reviews,
        reviews::DOUBLE / sum(reviews) OVER (PARTITION BY category) AS share
 FROM g
 """
+
+SELLER_REVENUE_CONCENTRATION_SQL = f"""
+WITH s AS (
+  SELECT pc.category, oi.seller_id, sum(oi.price) AS revenue
+  FROM order_items oi
+  JOIN shop_orders o ON oi.order_id = o.order_id
+  JOIN ({_CATS}) pc ON oi.product_id = pc.product_id
+  WHERE o.order_status = 'delivered' AND {_VALID}
+  GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, seller_id) AS rn FROM s)
+SELECT category, sum(revenue) AS total_revenue, count(*) AS sellers,
+       max(CASE WHEN rn = 1 THEN seller_id END) AS top_seller_id,
+       sum(CASE WHEN rn = 1 THEN revenue END)::DOUBLE / nullif(sum(revenue), 0)::DOUBLE AS top_seller_share,
+       sum(CASE WHEN rn <= 3 THEN revenue END)::DOUBLE / nullif(sum(revenue), 0)::DOUBLE AS top_sellers_share,
+       10000 * sum(revenue::DOUBLE * revenue::DOUBLE) / nullif(sum(revenue)::DOUBLE * sum(revenue)::DOUBLE, 0) AS hhi
+FROM r
+GROUP BY category
+ORDER BY top_seller_share DESC NULLS LAST, category
+"""

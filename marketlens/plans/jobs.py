@@ -291,6 +291,11 @@ def category_review_distribution(spark: SparkSession, folder: str) -> DataFrame:
                                                 t.reviews)
 
 
+def seller_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog.seller_revenue_concentration(t.orders, t.items, t.products, t.translation)
+
+
 def product_bundle_components(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return bundles.product_bundle_components(t.orders, t.items)
@@ -315,6 +320,11 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.seller_scorecard(t.orders, t.items, t.reviews)
 
 
+def review_text_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reviews.review_text_keywords(t.orders, t.items, t.products, t.translation, t.reviews)
+
+
 # Models --------------------------------------------------------------------
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:

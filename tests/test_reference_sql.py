@@ -50,6 +50,7 @@ CASES = [
     ("basket_category_pairs", catalog.BASKET_CATEGORY_PAIRS_SQL, True),
     ("category_pair_association", catalog.CATEGORY_PAIR_ASSOCIATION_SQL, False),
     ("category_review_distribution", catalog.CATEGORY_REVIEW_DISTRIBUTION_SQL, False),
+    ("seller_revenue_concentration", catalog.SELLER_REVENUE_CONCENTRATION_SQL, True),
     ("review_id_conflicts", reviews.REVIEW_ID_CONFLICTS_SQL, False),
     ("review_response_times", reviews.REVIEW_RESPONSE_TIMES_SQL, False),
     ("seller_scorecard", reviews.SELLER_SCORECARD_SQL, False),
