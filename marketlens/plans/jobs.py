@@ -236,6 +236,11 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.payment_reconciliation(t.items, t.payments)
 
 
+def seller_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return revenue.seller_cohort_retention(t.orders, t.items)
+
+
 # Catalog -------------------------------------------------------------------
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:

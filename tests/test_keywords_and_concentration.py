@@ -1,4 +1,4 @@
-"""Complaint keywords and seller concentration, on hand-built rows and against brute force."""
+"""Complaint keywords, seller concentration and seller cohorts, on hand-built rows and against brute force."""
 
 from __future__ import annotations
 
@@ -136,3 +136,25 @@ def test_seller_concentration_single_seller_is_full_share(spark, sf001):
         if r.sellers == 1:
             assert r.hhi == 10000.0
         assert 10000.0 / r.sellers - 1e-6 <= r.hhi <= 10000.0 + 1e-6
+
+
+def test_seller_cohorts_cross_the_year_and_skip_gaps(spark):
+    from marketlens.operators import revenue
+
+    D = dt.datetime
+    orders = table(spark, "shop_orders", [
+        order("o1", "c", purchase=D(2017, 12, 3), delivered=D(2017, 12, 9)),
+        order("o2", "c", purchase=D(2018, 1, 2), delivered=D(2018, 1, 9)),
+        order("o3", "c", purchase=D(2018, 3, 2), delivered=D(2018, 3, 9)),
+        order("o4", "c", purchase=D(2017, 12, 20), delivered=D(2017, 12, 28)),
+        order("o5", "c", status="canceled", purchase=D(2018, 2, 1), delivered=None),
+        order("o6", "c", purchase=D(2018, 2, 5), delivered=D(2018, 2, 1)),   # invalid timeline
+        order("o7", "c", purchase=None, delivered=None)])
+    items = table(spark, "order_items", [
+        ("o1", 1, "p1", "s1"), ("o1", 1, "p1", "s1"),                       # repeated line
+        ("o2", 1, "p1", "s1"), ("o3", 1, "p1", "s1"), ("o3", 2, "p1", "s2"),
+        ("o4", 1, "p1", "s3"), ("o5", 1, "p1", "s3"), ("o6", 1, "p1", "s3"), ("o7", 1, "p1", "s4")])
+    got = revenue.seller_cohort_retention(orders, items)
+    expected = [("2017-12", 0, 2, 2, 1.0), ("2017-12", 1, 2, 1, 0.5), ("2017-12", 3, 2, 1, 0.5),
+                ("2018-03", 0, 1, 1, 1.0)]
+    assert_rows_match([tuple(r) for r in got.collect()], expected, ordered=True)

@@ -41,6 +41,7 @@ CASES = [
     ("payment_methods", revenue.PAYMENT_METHODS_SQL, True),
     ("installment_profile", revenue.INSTALLMENT_PROFILE_SQL, False),
     ("payment_reconciliation", revenue.PAYMENT_RECONCILIATION_SQL, False),
+    ("seller_cohort_retention", revenue.SELLER_COHORT_RETENTION_SQL, True),
     ("category_performance", catalog.CATEGORY_PERFORMANCE_SQL, False),
     ("category_leaderboard", catalog.CATEGORY_LEADERBOARD_SQL, False),
     ("top_categories", catalog.TOP_CATEGORIES_SQL, True),
