@@ -246,12 +246,14 @@ def review_spam_watch(spark: SparkSession, reviews_source: str, orders: DataFram
     """Flag persons whose short five-star reviews cross the thresholds, as reviews arrive.
 
     A streaming aggregation keeps each person's review count and comment
-    bytes; every batch upserts the changed persons into ``<out_dir>/persons``
-    and appends the persons newly crossing the thresholds to
-    ``<out_dir>/alerts``.  A person who later falls below a threshold leaves
-    the flagged list (:func:`spam_watch_rows`).
+    bytes in its state; every batch brings the changed persons' totals.  The
+    result table ``<out_dir>/flagged`` holds only the persons currently over
+    the thresholds, so each batch rewrites the flagged few rather than every
+    reviewer: the changed persons replace their old rows and those no longer
+    flagged drop out.  Persons newly crossing the thresholds are appended to
+    ``<out_dir>/alerts``.
     """
-    persons = ResultTable(spark, f"{out_dir}/persons", SPAM_SCHEMA)
+    persons = ResultTable(spark, f"{out_dir}/flagged", SPAM_SCHEMA)
     owners = (orders.where(valid_timeline()).select("order_id", "customer_id")
               .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
               .select("order_id", "customer_unique_id"))
@@ -276,7 +278,7 @@ def review_spam_watch(spark: SparkSession, reviews_source: str, orders: DataFram
         alert_path = f"{out_dir}/alerts/batch={batch_id:012d}"
         if not committed.exists(spark, f"{alert_path}/_SUCCESS"):
             newly.withColumn("alert_batch", F.lit(batch_id)).write.mode("overwrite").parquet(alert_path)
-        persons.commit(replace_keys(before, batch, ["customer_unique_id"]), batch_id)
+        persons.commit(flagged(replace_keys(before, batch, ["customer_unique_id"])), batch_id)
 
     query = _run(totals.writeStream.outputMode("update").foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
     return query
@@ -285,7 +287,7 @@ def review_spam_watch(spark: SparkSession, reviews_source: str, orders: DataFram
 def spam_watch_rows(spark: SparkSession, out_dir: str, reviews_over: int = 2,
                     length_under: int = 20) -> DataFrame:
     n, b = F.col("num_five_star_reviews"), F.col("comment_bytes")
-    return (ResultTable(spark, f"{out_dir}/persons", SPAM_SCHEMA).current()
+    return (ResultTable(spark, f"{out_dir}/flagged", SPAM_SCHEMA).current()
             .where((n > reviews_over) & (b < F.lit(length_under) * n))
             .select("customer_unique_id", "num_five_star_reviews",
                     exact_mean(b, n).alias("avg_comment_length")))

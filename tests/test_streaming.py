@@ -84,3 +84,30 @@ def test_stream_survives_restart(spark, sf001, duck_sf001, waves, tmp_path, name
 def test_stream_funnel_equals_batch(spark, sf001):
     batch = jobs.order_funnel(spark, sf001).collect()
     assert len(batch) == 4
+
+
+def test_spam_watch_alerts_each_time_a_person_crosses(spark, tmp_path):
+    # Made-up persons and review comments for the test.
+    import datetime as dt
+
+    from tests.test_edge_cases import order, table
+
+    orders = table(spark, "shop_orders", [order(f"o{i}", "c1") for i in range(12)] + [order("x1", "c2")])
+    people = table(spark, "customers", [("c1", "u1"), ("c2", "u2")])
+    day = dt.datetime(2018, 2, 1)
+    waves = [
+        [("r0", "o0", 5, None, "ok"), ("r1", "o1", 5, None, "top"), ("rx", "x1", 5, None, "bom")],
+        [("r2", "o2", 5, None, "")],                                  # u1 crosses: 3 short reviews
+        [("r3", "o3", 5, None, "muito bom " * 12)],                  # 120 bytes: u1 drops out
+        [(f"r{i}", f"o{i}", 5, None, "ok") for i in range(4, 12)],   # u1 crosses again
+    ]
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    for n, rows in enumerate(waves):
+        (table(spark, "order_reviews", [r + (day, day) for r in rows])
+         .coalesce(1).write.parquet(f"{live}/order_reviews_{n}.parquet"))
+        streaming.review_spam_watch(spark, f"{live}/order_reviews_*.parquet", orders, people,
+                                    out, str(tmp_path / "checkpoint"))
+        flagged = {r.customer_unique_id for r in streaming.spam_watch_rows(spark, out).collect()}
+        assert flagged == ({"u1"} if n in (1, 3) else set())
+    alerts = spark.read.parquet(f"{out}/alerts").select("customer_unique_id", "alert_batch").collect()
+    assert sorted((r.customer_unique_id, r.alert_batch) for r in alerts) == [("u1", 1), ("u1", 3)]
