@@ -5,7 +5,8 @@ A job that replaces a table writes each run into a fresh version folder
 after every task has committed, so a version without it is an unfinished
 attempt.  Readers take the newest version with ``_SUCCESS``; a rerun therefore
 replaces the table atomically and never exposes partial output.  Old versions
-stay in place for the owner's retention policy; nothing here deletes data.
+stay in place for the owner's retention policy; the only deletion here,
+:func:`remove_own`, is for versions a caller wrote itself in the same run.
 
 Folder moves and existence checks use the Hadoop FileSystem of the session,
 so the same code works on HDFS, object stores with a committer, and local
@@ -39,6 +40,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder the caller wrote itself earlier in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target``; False if ``target`` already exists."""
     fs, src = _fs_and_path(spark, source)

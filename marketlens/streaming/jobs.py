@@ -172,7 +172,6 @@ def monthly_revenue(spark: SparkSession, payments_source: str, orders_source: st
 
 PAYMENT_SUMS_SCHEMA = ("payment_type string, number_of_orders bigint, total_payment_value decimal(22,2), "
                        "n_value bigint, inst bigint, n_inst bigint, hours bigint, n_hours bigint")
-SEEN_PAIRS_SCHEMA = "payment_type string, order_id string"
 
 
 def payment_methods(spark: SparkSession, payments_source: str, orders_source: str, out_dir: str,
@@ -181,12 +180,14 @@ def payment_methods(spark: SparkSession, payments_source: str, orders_source: st
                     exclude: tuple[str, ...] = (UNAVAILABLE_STATUS, CANCELED_STATUS)):
     """Keep per-payment-type usage and value current as payments stream in.
 
-    Sums and counts are additive.  The distinct order count is kept exact with
-    a table of (type, order) pairs already counted; each batch counts only the
-    pairs it adds.
+    Sums and counts are additive.  The distinct order count stays exact
+    through Structured Streaming's own de-duplication: a second branch of the
+    query keeps each (type, order) pair only the first time it appears, with
+    the pairs seen so far in the state store rather than in a table rewritten
+    every batch.  Both branches reach one ``foreachBatch``, so one micro-batch
+    id covers the sums and the new pairs.
     """
     sums = ResultTable(spark, f"{out_dir}/sums", PAYMENT_SUMS_SCHEMA)
-    seen = ResultTable(spark, f"{out_dir}/seen", SEEN_PAIRS_SCHEMA)
     payments = read_stream(spark, payments_source, "order_payments", max_files_per_trigger)
     orders = (read_stream(spark, orders_source, "shop_orders", max_files_per_trigger)
               .where(valid_timeline() & F.col("order_status").isNotNull()
@@ -194,36 +195,31 @@ def payment_methods(spark: SparkSession, payments_source: str, orders_source: st
               .select(F.col("order_id").alias("_order_id"),
                       whole_hours(PURCHASED, APPROVED).alias("_hours")))
     joined = payments.join(orders, payments["order_id"] == orders["_order_id"])
+    valued = joined.select("payment_type", "payment_value", "payment_installments", "_hours",
+                           F.lit(0).alias("_new_pair"))
+    first_pairs = (joined.select("payment_type", "order_id").dropDuplicates(["payment_type", "order_id"])
+                   .select("payment_type", F.lit(None).cast("decimal(12,2)").alias("payment_value"),
+                           F.lit(None).cast("int").alias("payment_installments"),
+                           F.lit(None).cast("long").alias("_hours"), F.lit(1).alias("_new_pair")))
+    stream = valued.unionByName(first_pairs)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if sums.is_committed(batch_id):
             return
-        pairs = batch.select("payment_type", "order_id").distinct()
-        if not seen.is_committed(batch_id):
-            previous = seen.current()
-            fresh = pairs.join(previous, ["payment_type", "order_id"], "left_anti")
-            seen.commit(previous.unionByName(fresh), batch_id)
-            fresh_counts = fresh.groupBy("payment_type").agg(F.count(F.lit(1)).alias("number_of_orders"))
-        else:
-            # The pair table of this batch is already written: recount from it.
-            before = [v for v in seen._versions() if v[0] < f"v={batch_id:012d}"]
-            previous = (spark.read.schema(SEEN_PAIRS_SCHEMA).parquet(f"{seen.folder}/{before[-1][1]}")
-                        if before else spark.createDataFrame([], SEEN_PAIRS_SCHEMA))
-            fresh = pairs.join(previous, ["payment_type", "order_id"], "left_anti")
-            fresh_counts = fresh.groupBy("payment_type").agg(F.count(F.lit(1)).alias("number_of_orders"))
+        value_row = F.col("_new_pair") == 0
         delta = (batch.groupBy("payment_type")
-                 .agg(F.sum("payment_value").cast(MONEY_SUM).alias("total_payment_value"),
+                 .agg(F.sum("_new_pair").cast("long").alias("number_of_orders"),
+                      F.sum("payment_value").cast(MONEY_SUM).alias("total_payment_value"),
                       F.count("payment_value").alias("n_value"),
                       F.sum("payment_installments").cast("long").alias("inst"),
-                      F.count("payment_installments").alias("n_inst"),
-                      F.sum("_hours").cast("long").alias("hours"), F.count("_hours").alias("n_hours"))
-                 .join(fresh_counts, "payment_type", "left")
-                 .withColumn("number_of_orders", F.coalesce("number_of_orders", F.lit(0)).cast("long")))
+                      F.count_if(value_row & F.col("payment_installments").isNotNull()).alias("n_inst"),
+                      F.sum("_hours").cast("long").alias("hours"),
+                      F.count_if(value_row & F.col("_hours").isNotNull()).alias("n_hours")))
         sums.commit(add_into(sums.current(), delta, ["payment_type"],
                              ["number_of_orders", "total_payment_value", "n_value", "inst", "n_inst",
                               "hours", "n_hours"]), batch_id)
 
-    return _run(joined.writeStream.foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
 
 
 def payment_method_rows(spark: SparkSession, out_dir: str) -> DataFrame:
