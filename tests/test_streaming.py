@@ -111,3 +111,20 @@ def test_spam_watch_alerts_each_time_a_person_crosses(spark, tmp_path):
         assert flagged == ({"u1"} if n in (1, 3) else set())
     alerts = spark.read.parquet(f"{out}/alerts").select("customer_unique_id", "alert_batch").collect()
     assert sorted((r.customer_unique_id, r.alert_batch) for r in alerts) == [("u1", 1), ("u1", 3)]
+
+
+def test_result_table_prunes_only_its_own_older_versions(spark, tmp_path):
+    from marketlens.streaming.results import KEEP_VERSIONS, ResultTable
+
+    folder = str(tmp_path / "table")
+    schema = "k string, n bigint"
+    earlier_run = ResultTable(spark, folder, schema)
+    earlier_run.commit(spark.createDataFrame([("a", 1)], schema), 0)
+    this_run = ResultTable(spark, folder, schema)
+    for batch in range(1, 5):
+        this_run.commit(spark.createDataFrame([("a", batch)], schema), batch)
+    names = sorted(os.listdir(folder))
+    kept = [n.split("-")[0] for n in names if n.startswith("v=")]
+    assert kept == ["v=000000000000"] + [f"v={b:012d}" for b in range(5 - KEEP_VERSIONS, 5)]
+    assert [tuple(r) for r in this_run.current().collect()] == [("a", 4)]
+    assert this_run.is_committed(4) and this_run.is_committed(0) and not this_run.is_committed(2)
