@@ -184,6 +184,11 @@ def monthly_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.monthly_delivery_trend(Tables(spark, folder).orders)
 
 
+def delivery_estimate_slack(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fulfilment.delivery_estimate_slack(t.orders, t.customers)
+
+
 def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.order_funnel(Tables(spark, folder).orders)
 

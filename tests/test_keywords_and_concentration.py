@@ -1,4 +1,7 @@
-"""Complaint keywords, seller concentration and seller cohorts, on hand-built rows and against brute force."""
+"""Complaint keywords, seller concentration and cohorts, and delivery estimate slack.
+
+Checked on hand-built rows and against brute force.
+"""
 
 from __future__ import annotations
 
@@ -158,3 +161,21 @@ def test_seller_cohorts_cross_the_year_and_skip_gaps(spark):
     expected = [("2017-12", 0, 2, 2, 1.0), ("2017-12", 1, 2, 1, 0.5), ("2017-12", 3, 2, 1, 0.5),
                 ("2018-03", 0, 1, 1, 1.0)]
     assert_rows_match([tuple(r) for r in got.collect()], expected, ordered=True)
+
+
+def test_estimate_slack_counts_same_day_lateness_and_week_early(spark):
+    from marketlens.operators import fulfilment
+
+    D = dt.datetime
+    est = D(2018, 1, 20)
+    orders = table(spark, "shop_orders", [
+        order("o1", "c1", purchase=D(2018, 1, 2), delivered=D(2018, 1, 20, 10), estimated=est),  # 0 days, late
+        order("o2", "c1", purchase=D(2018, 1, 3), delivered=D(2018, 1, 13), estimated=est),      # 7 days early
+        order("o3", "c2", purchase=D(2018, 1, 4), delivered=D(2018, 1, 25), estimated=est),      # 5 days late
+        order("o4", "c1", purchase=D(2018, 1, 5), delivered=D(2018, 1, 9), estimated=None),      # no estimate
+        order("o5", "c1", status="DELIVERED", purchase=D(2018, 1, 5), delivered=D(2018, 1, 9), estimated=est),
+        order("o6", "zz", purchase=D(2018, 1, 5), delivered=D(2018, 1, 9), estimated=est)])      # no customer
+    people = table(spark, "customers", [("c1", "u1", "01000", "x", "SP"), ("c2", "u2", "20000", "y", "RJ")])
+    got = fulfilment.delivery_estimate_slack(orders, people).collect()
+    expected = [("RJ", "2018-01", 1, -5.0, 1.0, 0.0), ("SP", "2018-01", 2, 3.5, 0.5, 0.5)]
+    assert_rows_match([tuple(r) for r in got], expected)

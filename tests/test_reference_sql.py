@@ -31,6 +31,7 @@ CASES = [
     ("seller_sla_compliance", fulfilment.SELLER_SLA_COMPLIANCE_SQL, False),
     ("review_score_by_delivery", fulfilment.REVIEW_SCORE_BY_DELIVERY_SQL, False),
     ("monthly_delivery_trend", fulfilment.MONTHLY_DELIVERY_TREND_SQL, False),
+    ("delivery_estimate_slack", fulfilment.DELIVERY_ESTIMATE_SLACK_SQL, False),
     ("order_funnel", fulfilment.ORDER_FUNNEL_SQL, True),
     ("funnel_dropoff_rates", fulfilment.FUNNEL_DROPOFF_RATES_SQL, True),
     ("state_revenue_flows", fulfilment.STATE_REVENUE_FLOWS_SQL, False),
