@@ -330,6 +330,11 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.seller_scorecard(t.orders, t.items, t.reviews)
 
 
+def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reviews.seller_review_trend(t.orders, t.items, t.reviews)
+
+
 def review_text_keywords(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reviews.review_text_keywords(t.orders, t.items, t.products, t.translation, t.reviews)

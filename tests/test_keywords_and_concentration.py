@@ -1,4 +1,4 @@
-"""Complaint keywords, seller concentration and cohorts, and delivery estimate slack.
+"""Complaint keywords, seller concentration, cohorts and review trends, and estimate slack.
 
 Checked on hand-built rows and against brute force.
 """
@@ -179,3 +179,24 @@ def test_estimate_slack_counts_same_day_lateness_and_week_early(spark):
     got = fulfilment.delivery_estimate_slack(orders, people).collect()
     expected = [("RJ", "2018-01", 1, -5.0, 1.0, 0.0), ("SP", "2018-01", 2, 3.5, 0.5, 0.5)]
     assert_rows_match([tuple(r) for r in got], expected)
+
+
+def test_seller_review_trend_uses_calendar_months_and_counts_each_review_once(spark):
+    D = dt.datetime
+    orders = table(spark, "shop_orders", [
+        order("o1", "c"), order("o2", "c"), order("o3", "c"), order("o4", "c"),
+        order("o5", "c", purchase=D(2018, 1, 9), delivered=D(2018, 1, 2))])         # invalid timeline
+    items = table(spark, "order_items", [
+        ("o1", 1, "p1", "s1"), ("o1", 2, "p1", "s2"), ("o2", 1, "p1", "s1"), ("o3", 1, "p1", "s1"),
+        ("o4", 1, "p1", "s1"), ("o5", 1, "p1", "s1")])
+    revs = table(spark, "order_reviews", [
+        ("r1", "o1", 4, None, None, D(2018, 1, 10)),
+        ("r1", "o1", 4, None, None, D(2018, 1, 10)),                                  # exact repeat
+        ("r2", "o2", 2, None, None, D(2018, 3, 5)),                                   # two months later
+        ("r3", "o3", 5, None, None, D(2018, 7, 1)),                                   # four months after r2
+        ("r4", "o4", None, None, None, D(2018, 3, 5)),                                # no score
+        ("r5", "o5", 1, None, None, D(2018, 3, 5))])
+    got = reviews.seller_review_trend(orders, items, revs).orderBy("seller_id", "review_month")
+    expected = [("s1", "2018-01", 1, 4.0, 0, None, None), ("s1", "2018-03", 1, 2.0, 1, 4.0, -2.0),
+                ("s1", "2018-07", 1, 5.0, 0, None, None), ("s2", "2018-01", 1, 4.0, 0, None, None)]
+    assert_rows_match([tuple(r) for r in got.collect()], expected, ordered=True)

@@ -56,6 +56,7 @@ CASES = [
     ("review_id_conflicts", reviews.REVIEW_ID_CONFLICTS_SQL, False),
     ("review_response_times", reviews.REVIEW_RESPONSE_TIMES_SQL, False),
     ("seller_scorecard", reviews.SELLER_SCORECARD_SQL, False),
+    ("seller_review_trend", reviews.SELLER_REVIEW_TREND_SQL, False),
     ("data_quality_report", quality.DATA_QUALITY_REPORT_SQL, False),
 ]
 
