@@ -128,3 +128,32 @@ def test_result_table_prunes_only_its_own_older_versions(spark, tmp_path):
     assert kept == ["v=000000000000"] + [f"v={b:012d}" for b in range(5 - KEEP_VERSIONS, 5)]
     assert [tuple(r) for r in this_run.current().collect()] == [("a", 4)]
     assert this_run.is_committed(4) and this_run.is_committed(0) and not this_run.is_committed(2)
+
+
+def test_payment_stream_counts_an_order_once_across_batches(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tests.test_edge_cases import order, table
+
+    D = dt.datetime
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    os.makedirs(live)
+    orders = table(spark, "shop_orders", [
+        order("o1", "c", purchase=D(2018, 1, 1, 8), approved=D(2018, 1, 1, 10, 30)),
+        order("o2", "c", status="canceled", purchase=D(2018, 1, 1), approved=D(2018, 1, 1, 1))])
+    orders.coalesce(1).write.parquet(f"{live}/shop_orders_0.parquet")
+    waves = [
+        [("o1", 1, "voucher", 1, Decimal("10.00")), ("o1", 2, "credit_card", 3, Decimal("50.00"))],
+        [("o1", 3, "voucher", 1, Decimal("5.00")), ("o2", 1, "voucher", 1, Decimal("99.00"))],  # same pair again
+        [("o1", 3, "voucher", 1, Decimal("5.00"))],                                             # re-sent row
+    ]
+    for n, rows in enumerate(waves):
+        table(spark, "order_payments", rows).coalesce(1).write.parquet(f"{live}/order_payments_{n}.parquet")
+        streaming.payment_methods(spark, f"{live}/order_payments_*.parquet", f"{live}/shop_orders_*.parquet",
+                                  out, str(tmp_path / "checkpoint"))
+    got = streaming.payment_method_rows(spark, out).collect()
+    # Every payment row counts in the sums (re-sent rows too); orders count once per type.
+    expected = [("voucher", 1, Decimal("20.00"), 20 / 3, 1.0, 2.0),
+                ("credit_card", 1, Decimal("50.00"), 50.0, 3.0, 2.0)]
+    assert_rows_match([tuple(r) for r in got], expected)
