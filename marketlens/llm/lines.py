@@ -21,6 +21,7 @@ where they are read; a join with the shared keys rules out the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from marketlens.llm.buckets import part_pairs
 from marketlens.operators.components import connected_components
@@ -38,24 +40,32 @@ MAP_BITS = 1 << 24
 _ROWS_AT_ONCE = 200_000
 
 
-def line_keys(line: str, max_edits: int) -> tuple[set[int], set[int]]:
-    """Keys that a line is listed under, and those that it only looks up."""
-    from xxhash import xxh3_64_intdigest as digest
+@lru_cache(maxsize=1 << 14)
+def key_places(size: int, max_edits: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Where the keys of a line of ``size`` characters start and end in UTF-32, with their hash seeds.
 
-    size, parts = len(line), max_edits + 1
-    listed, looked_up = set(), set()
+    First those that the line is listed under, then those that it only looks up.
+    """
+    parts, listed, looked_up = max_edits + 1, {}, {}
     for length in range(size, max(parts, size - max_edits) - 1, -1):
         shift, start = size - length, 0
         for i in range(parts):
             width = length // parts + (i >= parts - length % parts)
-            seed = length * parts + i
             # A segment moves by no more than the edits before it, nor than those after it allow.
             first = max(0, start - i, start + shift - (max_edits - i))
             last = min(size - width, start + i, start + shift + max_edits - i)
             for at in range(first, last + 1):
-                key = digest(line[at:at + width].encode("utf-8", "surrogatepass"), seed) >> 1
-                (listed if not shift and at == start else looked_up).add(key)
+                place = (4 * at, 4 * (at + width), length * parts + i)
+                (listed if not shift and at == start else looked_up)[place] = None
             start += width
+    return list(listed), list(looked_up)
+
+
+def line_keys(line: str, max_edits: int) -> tuple[set[int], set[int]]:
+    """Keys that a line is listed under, and those that it only looks up."""
+    raw = line.encode("utf-32-le", "surrogatepass")
+    listed, looked_up = ({xxh3_64_intdigest(raw[a:b], seed) >> 1 for a, b, seed in places}
+                         for places in key_places(len(line), max_edits))
     return listed, looked_up - listed
 
 
