@@ -10,7 +10,8 @@ calibration queries the true neighbours come from a search of the whole table;
 leaf visits widen until the wanted part of them is found.
 
 Queries meet vectors leaf by leaf.  A leaf that holds far more vectors than
-others is dealt over several tasks, each of which returns its best few.
+others is dealt over several tasks, each of which returns its best few, and of
+these only what lies no farther than the query's nearest vectors in the sample.
 """
 
 from __future__ import annotations
@@ -201,10 +202,21 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 10, recall: floa
     visits = visits_needed(tree, _exact_search(vectors, tree, known["vec_id"].to_numpy(), known_vectors, k), known_vectors, recall)
     # Fewer leaves than this could hold fewer than k others.
     visits = tree.leaves if count <= 20 * k else visits
-    return _search(vectors, asked, tree, visits, k)
+    return _search(vectors, asked, tree, sample, visits, k)
 
 
-def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, visits: int, k: int) -> DataFrame:
+def reach(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """For each query a distance within which at least ``k`` others of the sample lie, so all of its nearest do."""
+    if len(sample) <= k:
+        return np.full(len(queries), np.inf)
+    out = np.empty(len(queries))
+    for start in range(0, len(queries), 64):
+        # One more than k, as the query itself may be in the sample; and room for rounding.
+        out[start:start + 64] = np.partition(squared(queries[start:start + 64], sample), k, axis=1)[:, k]
+    return np.sqrt(out + 1e-9 * (1 + out + (queries ** 2).sum(axis=1)))
+
+
+def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, sample: np.ndarray, visits: int, k: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaf = tree.leaf_of(_matrix(batch.column(1)))
@@ -212,15 +224,19 @@ def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, visits: int, k: in
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.visits(q, visits) for q in _matrix(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.list_(pa.int64())), *batch.columns], names=["leaves", "vec_id", "embedding"])
+            if batch.num_rows:
+                matrix = _matrix(batch.column(1))
+                leaves = pa.array([tree.visits(q, visits) for q in matrix], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([leaves, pa.array(reach(matrix, sample, k)), *batch.columns],
+                                                 names=["leaves", "reach", "vec_id", "embedding"])
 
     def compare(part: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(part) or not len(asking):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         own = asking["query_id"].to_numpy()
         row, vec, distance = best(np.stack(asking["embedding"]), np.stack(part["embedding"]), part["vec_id"].to_numpy(), own, k)
-        return pd.DataFrame({"query_id": own[row.astype(int)], "vec_id": vec, "score": distance})
+        near = distance <= asking["reach"].to_numpy()[row.astype(int)]
+        return pd.DataFrame({"query_id": own[row.astype(int)], "vec_id": vec, "score": distance})[near]
 
     placed = vectors.mapInArrow(place, "leaf long, vec_id long, embedding array<double>").checkpoint()
     # One row per leaf, and the sample bounds the number of leaves.
@@ -229,8 +245,8 @@ def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, visits: int, k: in
         tasks[leaf] = -(-n // VECTORS_PER_TASK)
     tasks_of = F.element_at(F.lit(tasks), (F.col("leaf") + 1).cast("int"))
     dealt = placed.withColumn("task", F.pmod(F.xxhash64("vec_id"), tasks_of).cast("int"))
-    routed = (asked.select("vec_id", "embedding").mapInArrow(route, "leaves array<long>, vec_id long, embedding array<double>")
-              .select(F.explode("leaves").alias("leaf"), F.col("vec_id").alias("query_id"), "embedding")
+    routed = (asked.select("vec_id", "embedding").mapInArrow(route, "leaves array<long>, reach double, vec_id long, embedding array<double>")
+              .select(F.explode("leaves").alias("leaf"), "reach", F.col("vec_id").alias("query_id"), "embedding")
               .withColumn("task", F.explode(F.sequence(F.lit(0), tasks_of - 1))))
     found = (dealt.groupBy("leaf", "task").cogroup(routed.groupBy("leaf", "task"))
              .applyInPandas(compare, "query_id long, vec_id long, score double"))
