@@ -11,7 +11,7 @@ leaf visits widen until the wanted part of them is found.
 
 Queries meet vectors leaf by leaf.  A leaf that holds far more vectors than
 others is dealt over several tasks, each of which returns its best few, and of
-these only what lies no farther than the query's nearest vectors in the sample.
+these only what lies no farther than the nearest sampled vectors in the leaves visited.
 """
 
 from __future__ import annotations
@@ -205,18 +205,18 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 10, recall: floa
     return _search(vectors, asked, tree, sample, visits, k)
 
 
-def reach(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
-    """For each query a distance within which at least ``k`` others of the sample lie, so all of its nearest do."""
+def reach(query: np.ndarray, sample: np.ndarray, k: int) -> float:
+    """A distance within which at least ``k`` others of ``sample`` lie, so the ``k`` nearest of all do."""
     if len(sample) <= k:
-        return np.full(len(queries), np.inf)
-    out = np.empty(len(queries))
-    for start in range(0, len(queries), 64):
-        # One more than k, as the query itself may be in the sample; and room for rounding.
-        out[start:start + 64] = np.partition(squared(queries[start:start + 64], sample), k, axis=1)[:, k]
-    return np.sqrt(out + 1e-9 * (1 + out + (queries ** 2).sum(axis=1)))
+        return np.inf
+    # One more than k, as the query itself may be in the sample; and room for rounding.
+    distance = np.partition(squared(query[None], sample)[0], k)[k]
+    return float(np.sqrt(distance + 1e-9 * (1 + distance + (query ** 2).sum())))
 
 
 def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, sample: np.ndarray, visits: int, k: int) -> DataFrame:
+    sampled_leaf = tree.leaf_of(sample)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaf = tree.leaf_of(_matrix(batch.column(1)))
@@ -226,8 +226,9 @@ def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, sample: np.ndarray
         for batch in batches:
             if batch.num_rows:
                 matrix = _matrix(batch.column(1))
-                leaves = pa.array([tree.visits(q, visits) for q in matrix], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([leaves, pa.array(reach(matrix, sample, k)), *batch.columns],
+                leaves = [tree.visits(q, visits) for q in matrix]
+                limits = [reach(q, sample[np.isin(sampled_leaf, own)], k) for q, own in zip(matrix, leaves)]
+                yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.list_(pa.int64())), pa.array(limits), *batch.columns],
                                                  names=["leaves", "reach", "vec_id", "embedding"])
 
     def compare(part: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
