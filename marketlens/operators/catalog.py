@@ -8,7 +8,7 @@ space-padded names drop out, as they do in the established reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import (
@@ -21,6 +21,7 @@ from marketlens.functions.expressions import (
     valid_timeline,
 )
 from marketlens.operators.cleaning import impute_category
+from marketlens.session import checkpoint_root
 
 MONEY_SUM = "decimal(22,2)"
 
@@ -223,6 +224,11 @@ def order_categories(orders: DataFrame, items: DataFrame, products: DataFrame,
             .select("order_id", "category").distinct())
 
 
+def association_lift(both: Column, x: Column, y: Column, n: Column) -> Column:
+    """How much more often two categories meet than by chance; as doubles, which large counts don't overflow."""
+    return ratio(both.cast("double") * n, x.cast("double") * y.cast("double"))
+
+
 def category_pair_association(orders: DataFrame, items: DataFrame, products: DataFrame,
                               translation: DataFrame) -> DataFrame:
     """Support, confidence and lift of every pair of categories bought in one order.
@@ -230,7 +236,8 @@ def category_pair_association(orders: DataFrame, items: DataFrame, products: Dat
     Baskets are reduced to distinct categories per order before pairing, so
     the pairs per order are bounded by the categories it spans.
     """
-    baskets = order_categories(orders, items, products, translation)
+    checkpoint_root(orders.sparkSession)
+    baskets = order_categories(orders, items, products, translation).checkpoint()
     n_orders = baskets.select(F.count_distinct("order_id")).first()[0]
     per_category = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("_orders"))
     x = baskets.select("order_id", F.col("category").alias("category_x"))
@@ -245,7 +252,7 @@ def category_pair_association(orders: DataFrame, items: DataFrame, products: Dat
             .select("category_x", "category_y", "orders_both", "orders_x", "orders_y",
                     ratio(c("orders_both"), n).alias("support"),
                     ratio(c("orders_both"), c("orders_x")).alias("confidence_x_to_y"),
-                    ratio(c("orders_both") * n, c("orders_x") * c("orders_y")).alias("lift")))
+                    association_lift(c("orders_both"), c("orders_x"), c("orders_y"), n).alias("lift")))
 
 
 def frequent_category_sets(orders: DataFrame, items: DataFrame, products: DataFrame,

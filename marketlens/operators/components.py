@@ -62,4 +62,5 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("root")).distinct()
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("root")).unionByName(roots)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.sources import committed
 from marketlens.sources.schemas import SCHEMAS
 
 
@@ -42,8 +43,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a table folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table of a table folder with its declared schema.
+
+    The folder holds ``<table>.parquet``, or, after an ingest, versions of
+    ``<table>`` of which the newest complete one counts.
+    """
+    path = table_path(folder, name)
+    if not committed.exists(spark, path):
+        path = committed.latest_version(spark, f"{folder.rstrip('/')}/{name}") or path
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

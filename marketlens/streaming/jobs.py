@@ -50,9 +50,17 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
-def _once_per_batch(apply):
-    """Run ``apply`` on a cached micro-batch, so its plan (and any state update) runs once."""
+def _once_per_batch(apply, table: ResultTable):
+    """Run ``apply`` on a cached micro-batch, so its plan (and any state update) runs once.
+
+    After a crash Spark may repeat a batch whose result ``table`` already holds.
+    Such a batch still runs whole, so that its state is stored too; only the
+    result isn't written again.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
+        if table.is_committed(batch_id):
+            batch.write.format("noop").mode("overwrite").save()
+            return
         batch.persist()
         try:
             apply(batch, batch_id)
@@ -119,8 +127,6 @@ def order_funnel(spark: SparkSession, source: str, out_dir: str, checkpoint: str
               .where(valid_timeline()).dropDuplicates(["order_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
         delta = batch.agg(F.count(F.lit(1)).alias("s1"),
                           F.count_if(F.col(APPROVED).isNotNull()).alias("s2"),
                           F.count_if(F.col("order_delivered_carrier_date").isNotNull()).alias("s3"),
@@ -129,7 +135,7 @@ def order_funnel(spark: SparkSession, source: str, out_dir: str, checkpoint: str
         table.commit(add_into(cur, delta.withColumn("_k", F.lit(1)), ["_k"], ["s1", "s2", "s3", "s4"])
                      .drop("_k"), batch_id)
 
-    return _run(stream.writeStream.foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(_once_per_batch(apply, table)), checkpoint, available_now)
 
 
 def funnel_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -161,13 +167,11 @@ def monthly_revenue(spark: SparkSession, payments_source: str, orders_source: st
     joined = payments.join(orders, payments["order_id"] == orders["_order_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
         delta = batch.groupBy("sales_month").agg(
             F.sum("payment_value").cast(MONEY_SUM).alias("total_revenue"))
         table.commit(add_into(table.current(), delta, ["sales_month"], ["total_revenue"]), batch_id)
 
-    return _run(joined.writeStream.foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
+    return _run(joined.writeStream.foreachBatch(_once_per_batch(apply, table)), checkpoint, available_now)
 
 
 PAYMENT_SUMS_SCHEMA = ("payment_type string, number_of_orders bigint, total_payment_value decimal(22,2), "
@@ -204,8 +208,6 @@ def payment_methods(spark: SparkSession, payments_source: str, orders_source: st
     stream = valued.unionByName(first_pairs)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if sums.is_committed(batch_id):
-            return
         value_row = F.col("_new_pair") == 0
         delta = (batch.groupBy("payment_type")
                  .agg(F.sum("_new_pair").cast("long").alias("number_of_orders"),
@@ -219,7 +221,7 @@ def payment_methods(spark: SparkSession, payments_source: str, orders_source: st
                              ["number_of_orders", "total_payment_value", "n_value", "inst", "n_inst",
                               "hours", "n_hours"]), batch_id)
 
-    return _run(stream.writeStream.foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(_once_per_batch(apply, sums)), checkpoint, available_now)
 
 
 def payment_method_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -266,8 +268,6 @@ def review_spam_watch(spark: SparkSession, reviews_source: str, orders: DataFram
         return df.where((n > reviews_over) & (b < F.lit(length_under) * n))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if persons.is_committed(batch_id):
-            return
         before = persons.current()
         newly = flagged(batch).join(flagged(before).select("customer_unique_id"), "customer_unique_id",
                                     "left_anti")
@@ -276,7 +276,7 @@ def review_spam_watch(spark: SparkSession, reviews_source: str, orders: DataFram
             newly.withColumn("alert_batch", F.lit(batch_id)).write.mode("overwrite").parquet(alert_path)
         persons.commit(flagged(replace_keys(before, batch, ["customer_unique_id"])), batch_id)
 
-    query = _run(totals.writeStream.outputMode("update").foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
+    query = _run(totals.writeStream.outputMode("update").foreachBatch(_once_per_batch(apply, persons)), checkpoint, available_now)
     return query
 
 
@@ -308,11 +308,9 @@ def category_weekly_revenue(spark: SparkSession, items_source: str, orders: Data
               .agg(F.sum("price").cast(MONEY_SUM).alias("weekly_revenue")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
         table.commit(replace_keys(table.current(), batch, ["category", "sales_week"]), batch_id)
 
-    return _run(weekly.writeStream.outputMode("update").foreachBatch(_once_per_batch(apply)), checkpoint, available_now)
+    return _run(weekly.writeStream.outputMode("update").foreachBatch(_once_per_batch(apply, table)), checkpoint, available_now)
 
 
 def result_rows(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:

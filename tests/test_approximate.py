@@ -82,16 +82,15 @@ def test_approx_top_products_within_bounds(spark, sf001, duck_sf001):
             assert pid in result
 
 
-def test_approx_top_products_small_summary_keeps_bounds(spark):
+def test_approx_top_products_counts_a_hot_product(spark):
     # Made-up lines: one very hot product, a few warm ones and a long tail.
     rows = ([("hot",)] * 500 + [(f"warm{i}",) for i in range(10) for _ in range(40)]
             + [(f"tail{i}",) for i in range(300)])
     items = spark.createDataFrame(rows, "product_id string").repartition(4)
     from marketlens.operators.sketches import approx_top_products
 
-    got = {r.product_id: r.approx_lines for r in approx_top_products(items, k=3, counters=50).collect()}
-    n = len(rows)
-    assert "hot" in got and abs(got["hot"] - 500) <= n / 51
+    got = {r.product_id: r.approx_lines for r in approx_top_products(items, k=3).collect()}
+    assert got["hot"] == 500 and len(got) == 3
 
 
 def test_product_bundle_components_match_union_find(spark, sf001, duck_sf001):
@@ -125,7 +124,7 @@ def test_product_bundle_components_match_union_find(spark, sf001, duck_sf001):
 
 
 def test_connected_components_on_a_long_chain(spark):
-    from marketlens.operators.bundles import connected_components
+    from marketlens.operators.components import connected_components
 
     # A path 0-1-2-...-199 (ids zero-padded so byte order is numeric) plus a separate pair.
     edges = [(f"{i + 1:04d}", f"{i:04d}") for i in range(199)] + [("9001", "9000")]
@@ -197,8 +196,8 @@ def test_classifiers_beat_chance_on_held_out_rows(spark, sf001, job, column, flo
     assert all(0.0 <= getattr(r, probability) <= 1.0 for r in rows)
 
 
-def test_review_score_classifier_not_worse_than_majority(spark, sf001):
+def test_review_score_classifier_beats_majority(spark, sf001):
     rows = jobs.review_score_classifier(spark, sf001).collect()
     assert rows
-    assert rows[0].holdout_accuracy >= rows[0].baseline_accuracy - 0.02
+    assert rows[0].holdout_accuracy > rows[0].baseline_accuracy
     assert {r.predicted_score for r in rows} <= {1, 2, 3, 4, 5}

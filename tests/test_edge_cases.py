@@ -97,9 +97,8 @@ def test_segment_rule_sizes_over_all_score_triples(spark):
 def test_distributed_ntile_equals_window_ntile(spark, n):
     # Many equal metric values, as with order counts, spread over several partitions.
     df = spark.createDataFrame([(f"id{i:04d}", i % 3) for i in range(n)], "id string, v int").repartition(5)
-    order = [F.col("v").desc(), F.col("id").asc()]
-    got = ranking.add_ntile(df, 5, order, "tile", local_limit=0).select("id", "tile")
-    expected = df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("tile"))
+    got = ranking.add_ntile(df, 5, F.struct(-F.col("v"), "id"), "tile").select("id", "tile")
+    expected = df.select("id", F.ntile(5).over(Window.orderBy(F.col("v").desc(), "id")).alias("tile"))
     assert sorted(got.collect()) == sorted(expected.collect())
 
 

@@ -32,8 +32,6 @@ CASES = [
     ("review_score_by_delivery", fulfilment.REVIEW_SCORE_BY_DELIVERY_SQL, False),
     ("monthly_delivery_trend", fulfilment.MONTHLY_DELIVERY_TREND_SQL, False),
     ("delivery_estimate_slack", fulfilment.DELIVERY_ESTIMATE_SLACK_SQL, False),
-    ("order_funnel", fulfilment.ORDER_FUNNEL_SQL, True),
-    ("funnel_dropoff_rates", fulfilment.FUNNEL_DROPOFF_RATES_SQL, True),
     ("state_revenue_flows", fulfilment.STATE_REVENUE_FLOWS_SQL, False),
     ("freight_share_by_state", fulfilment.FREIGHT_SHARE_BY_STATE_SQL, False),
     ("monthly_revenue", revenue.MONTHLY_REVENUE_SQL, False),

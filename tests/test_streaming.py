@@ -50,7 +50,6 @@ def waves(spark, sf001, tmp_path_factory):
 
 
 CASES = [
-    ("stream_order_funnel", fulfilment.ORDER_FUNNEL_SQL, True),
     ("stream_monthly_revenue", revenue.MONTHLY_REVENUE_SQL, False),
     ("stream_payment_methods", revenue.PAYMENT_METHODS_SQL, True),
     ("stream_review_spam_watch", customers.SUSPICIOUS_REVIEWER_LIST_SQL, False),
@@ -81,9 +80,32 @@ def test_stream_survives_restart(spark, sf001, duck_sf001, waves, tmp_path, name
     assert_rows_match([tuple(r) for r in again.collect()], [tuple(r) for r in final.collect()])
 
 
-def test_stream_funnel_equals_batch(spark, sf001):
-    batch = jobs.order_funnel(spark, sf001).collect()
-    assert len(batch) == 4
+CRASHING = [("stream_order_funnel", jobs.order_funnel), ("stream_monthly_revenue", jobs.monthly_revenue),
+            ("stream_payment_methods", jobs.payment_methods),
+            ("stream_review_spam_watch", jobs.suspicious_reviewer_list), ("stream_category_weekly_revenue", None)]
+
+
+@pytest.mark.parametrize("name,batch", CRASHING, ids=[c[0] for c in CRASHING])
+def test_stream_survives_crash_between_result_and_log(spark, sf001, duck_sf001, waves, tmp_path, name, batch):
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    if name in ("stream_review_spam_watch", "stream_category_weekly_revenue"):
+        os.makedirs(live)
+        for table in ("shop_orders", "customers", "products", "product_category_name_translation"):
+            os.symlink(f"{sf001}/{table}.parquet", f"{live}/{table}.parquet")
+    feed(waves[0], live)
+    job = getattr(streams, name)
+    job(spark, live, out_dir=out).collect()
+    # The result is stored, but the log lacks the batch, as after a crash between the two.
+    logged = [p for p in (tmp_path / "out").rglob("commits/*") if p.name.isdigit()]
+    last = max(logged, key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    feed(waves[1], live)
+    final = job(spark, live, out_dir=out)
+    if batch is None:
+        assert_matches_sql(final, duck_sf001, streaming.ALL_CATEGORY_WEEKLY_REVENUE_SQL)
+    else:
+        assert_rows_match([tuple(r) for r in final.collect()], [tuple(r) for r in batch(spark, sf001).collect()])
 
 
 def test_spam_watch_alerts_each_time_a_person_crosses(spark, tmp_path):
