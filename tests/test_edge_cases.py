@@ -263,11 +263,12 @@ def test_validity_never_null(spark):
     assert [r.v for r in df.select(valid_timeline().alias("v")).collect()] == [True, False]
 
 
-def test_rfm_scores_distributed_path_matches_single_task_path(spark, sf001):
+def test_rfm_scores_equal_window_ntile(spark, sf001):
     from marketlens.sources.tables import Tables
 
     t = Tables(spark, sf001)
     metrics = customers.rfm_metrics(t.orders, t.customers, t.payments)
-    distributed = customers.rfm_scores(metrics, local_limit=0).collect()
-    single = customers.rfm_scores(metrics).collect()
-    assert sorted(distributed) == sorted(single)
+    by = lambda metric: F.ntile(5).over(Window.orderBy(F.col(metric).desc_nulls_last(), "customer_unique_id"))
+    expected = metrics.select("customer_unique_id", by("last_purchase_date"), by("frequency"), by("monetary"))
+    got = customers.rfm_scores(metrics).select("customer_unique_id", "r_score", "f_score", "m_score")
+    assert sorted(got.collect()) == sorted(expected.collect())
