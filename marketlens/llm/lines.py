@@ -26,10 +26,10 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest
 
 from marketlens.llm.buckets import part_pairs
 from marketlens.operators.components import connected_components
@@ -37,16 +37,21 @@ from marketlens.session import checkpoint_root
 
 #: Bits of the map of shared keys (2 MB).
 MAP_BITS = 1 << 24
-_ROWS_AT_ONCE = 200_000
+#: Characters of lines that are hashed, or sent on, at once.
+CHARS_AT_ONCE = 2_000_000
+#: An odd factor of the polynomial hash, its inverse modulo 2**64, and a factor for seeds.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
+_SEED_FACTOR = np.uint64(0xFF51AFD7ED558CCD)
 
 
 @lru_cache(maxsize=1 << 14)
-def key_places(size: int, max_edits: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Where the keys of a line of ``size`` characters start and end in UTF-32, with their hash seeds.
+def key_places(size: int, max_edits: int) -> np.ndarray:
+    """Keys of a line of ``size`` characters, one row each: start, end, seed, and whether it is listed under the key.
 
-    First those that the line is listed under, then those that it only looks up.
+    A line only looks up the others.
     """
-    parts, listed, looked_up = max_edits + 1, {}, {}
+    parts, places = max_edits + 1, []
     for length in range(size, max(parts, size - max_edits) - 1, -1):
         shift, start = size - length, 0
         for i in range(parts):
@@ -54,19 +59,39 @@ def key_places(size: int, max_edits: int) -> tuple[list[tuple[int, int, int]], l
             # A segment moves by no more than the edits before it, nor than those after it allow.
             first = max(0, start - i, start + shift - (max_edits - i))
             last = min(size - width, start + i, start + shift + max_edits - i)
-            for at in range(first, last + 1):
-                place = (4 * at, 4 * (at + width), length * parts + i)
-                (listed if not shift and at == start else looked_up)[place] = None
+            places.extend((at, at + width, length * parts + i, not shift and at == start) for at in range(first, last + 1))
             start += width
-    return list(listed), list(looked_up)
+    return np.array(places, np.int64).reshape(-1, 4)
 
 
-def line_keys(line: str, max_edits: int) -> tuple[set[int], set[int]]:
-    """Keys that a line is listed under, and those that it only looks up."""
-    raw = line.encode("utf-32-le", "surrogatepass")
-    listed, looked_up = ({xxh3_64_intdigest(raw[a:b], seed) >> 1 for a, b, seed in places}
-                         for places in key_places(len(line), max_edits))
-    return listed, looked_up - listed
+def line_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(line's place in lines, key, listed)`` of every key of every line.
+
+    A key is a hash of a substring and its seed.  Substrings are hashed as
+    polynomials, from running sums over all characters, so each costs the same
+    whatever its length.
+    """
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    distinct, own = np.unique(sizes, return_inverse=True)
+    tables = [key_places(int(size), max_edits) for size in distinct]
+    counts = np.array([len(t) for t in tables], np.int64)
+    per_line = counts[own]
+    row = np.repeat(np.arange(len(lines)), per_line)
+    skipped = (np.cumsum(counts) - counts)[own] - (np.cumsum(per_line) - per_line)
+    start, end, seed, listed = np.concatenate([np.empty((0, 4), np.int64), *tables])[np.arange(len(row)) + skipped[row]].T
+    begin = (np.cumsum(sizes) - sizes)[row]
+
+    characters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32) + _FACTOR
+    powers = np.full(len(characters) + 1, _FACTOR)
+    powers[0] = 1
+    np.cumprod(powers, out=powers)
+    sums = np.zeros(len(characters) + 1, np.uint64)
+    np.cumsum(characters * powers[:-1], out=sums[1:])
+    powers[1:] = _INVERSE
+    np.cumprod(powers, out=powers)
+    key = (sums[begin + end] - sums[begin + start]) * powers[begin + start] + seed.astype(np.uint64) * _SEED_FACTOR
+    key = (key ^ key >> np.uint64(32)) * _FACTOR
+    return row, ((key ^ key >> np.uint64(29)) >> np.uint64(1)).astype(np.int64), listed.astype(bool)
 
 
 def _shared_start(a: str, b: str) -> int:
@@ -110,37 +135,35 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
     return bool(states[-1] >> (len(a) - len(b) + max_edits) & 1)
 
 
+def _portions(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose ``sizes`` add up to at most ``most``, or of one larger row."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+        yield start, end
+        start = end
+
+
 def _key_rows(near_chars: int, max_edits: int, wanted: np.ndarray | None):
     """Rows of keys for lines; with ``wanted``, only keys in that bitmap, and with the line's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, roles, texts = [], [], [], []
-
-        def batch_of() -> pa.RecordBatch:
-            columns = [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(roles, pa.bool_())]
-            names = ["bucket", "line_id", "listed"]
-            if wanted is not None:
-                columns, names = [*columns, pa.array(texts, pa.string())], [*names, "line"]
-            out = pa.RecordBatch.from_arrays(columns, names=names)
-            for column in (keys, nodes, roles, texts):
-                column.clear()
-            return out
-
         for batch in batches:
-            for line_id, line in zip(batch.column(0).to_pylist(), batch.column(1)):
-                line = line.as_py()
-                if len(line) < near_chars:
+            long = batch.filter(pc.greater_equal(pc.utf8_length(batch.column(1)), near_chars))
+            for first, last in _portions(pc.utf8_length(long.column(1)).to_numpy(), CHARS_AT_ONCE):
+                ids, texts = (column.slice(first, last - first) for column in long.columns)
+                row, key, listed = line_keys(texts.to_pylist(), max_edits)
+                if wanted is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(key), ids.take(pa.array(row)), pa.array(listed)],
+                                                     names=["bucket", "line_id", "listed"])
                     continue
-                for found, role in zip(line_keys(line, max_edits), (True, False)):
-                    if wanted is not None:
-                        found = [k for k in found if wanted[k % MAP_BITS >> 3] >> (k & 7) & 1]
-                        texts.extend([line] * len(found))
-                    keys.extend(found)
-                    nodes.extend([line_id] * len(found))
-                    roles.extend([role] * len(found))
-                if len(keys) >= _ROWS_AT_ONCE or wanted is not None and sum(map(len, texts[-20:])) * len(texts) > 1 << 28:
-                    yield batch_of()
-        yield batch_of()
+                shared = np.flatnonzero(wanted[key % MAP_BITS >> 3] >> (key & 7) & 1)
+                row, key, listed = row[shared], key[shared], listed[shared]
+                for a, b in _portions(pc.utf8_length(texts).to_numpy()[row], CHARS_AT_ONCE):
+                    of = pa.array(row[a:b])
+                    yield pa.RecordBatch.from_arrays([pa.array(key[a:b]), ids.take(of), pa.array(listed[a:b]), texts.take(of)],
+                                                     names=["bucket", "line_id", "listed", "line"])
 
     return run
 
