@@ -38,7 +38,7 @@ from marketlens.session import checkpoint_root
 #: Bits of the map of shared keys (2 MB).
 MAP_BITS = 1 << 24
 #: Characters of lines that are hashed, or sent on, at once.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 #: An odd factor of the polynomial hash, its inverse modulo 2**64, and a factor for seeds.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))

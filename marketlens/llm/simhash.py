@@ -33,7 +33,7 @@ from marketlens.session import checkpoint_root
 
 PIVOTS = 16
 #: Candidate pairs that are compared at once.
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 500_000
 _SHINGLES_AT_ONCE = 1 << 17
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes of text whose features are computed at once.
-PORTION = 1 << 22
+PORTION = 1 << 20
+#: What follows each text, so that no n-gram of up to three bytes holds characters of two texts.
+_END = b"\0\0"
 _SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SPACE[[0, 32, 9, 10, 11, 12, 13]] = True
 _POWERS = np.cumprod(np.full(64, 0x01000193, np.uint32), dtype=np.uint32)
 
 
@@ -43,18 +45,20 @@ def words(data: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     weighted = (data.astype(np.uint32) + np.uint32(1)) * _POWERS[place & 63] * inside
     h = np.add.reduceat(weighted, starts, dtype=np.uint32)
     buckets = np.maximum(_spread(h, bits), 1)
-    buckets[1:][h[1:] == h[:-1]] = 0
+    repeats = np.concatenate([h[1:] == h[:-1], [False]])
+    repeats[np.searchsorted(starts, np.flatnonzero(data == 0)) - 1] = False  # the first word of the next text
+    buckets[1:][repeats[:-1]] = 0
     return buckets, starts
 
 
 def portions(texts: list[str | None]):
-    """Row ranges and their texts' bytes, each text followed by a line end: ``(start, end, data, offsets)``.
+    """Row ranges and their texts' bytes, each text followed by two zero bytes: ``(start, end, data, offsets)``.
 
     A portion is about PORTION bytes, or one longer text.
     """
     start, size, parts = 0, 0, []
     for i, text in enumerate(texts):
-        raw = (text or "").encode("utf-8", "surrogatepass") + b"\n"
+        raw = (text or "").encode("utf-8", "surrogatepass") + _END
         if parts and size + len(raw) > PORTION:
             yield _portion(start, parts)
             start, size, parts = i, 0, []
