@@ -8,6 +8,8 @@ space-padded names drop out, as they do in the established reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -345,6 +347,64 @@ def seller_revenue_concentration(orders: DataFrame, items: DataFrame, products:
             .orderBy(F.col("top_seller_share").desc_nulls_last(), F.col("category").asc()))
 
 
+def product_recommendations(orders: DataFrame, items: DataFrame, top_n: int = 5) -> DataFrame:
+    """For every product, the ``top_n`` others most often bought in the same valid order.
+
+    Ties go to the product in fewer orders, then to the smaller id.
+    ``confidence`` is the share of the product's orders that hold the other one.
+    Each pair is counted once and then read in both directions, and the rank
+    filter keeps at most ``top_n`` rows per product before the shuffle.
+    """
+    baskets = (items.join(orders.where(valid_timeline()).select("order_id"), "order_id", "left_semi")
+               .select("order_id", "product_id").distinct())
+    counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    a = baskets.select("order_id", F.col("product_id").alias("_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("_b"))
+    both = (a.join(b, "order_id").where(F.col("_a") < F.col("_b"))
+            .groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    way = lambda x, y: F.struct(F.col(x).alias("product_id"), F.col(y).alias("recommended_product_id"))
+    others = both.select("orders_both", F.inline(F.array(way("_a", "_b"), way("_b", "_a"))))
+    rarity = counts.select(F.col("product_id").alias("recommended_product_id"), F.col("_orders").alias("_other_orders"))
+    order = Window.partitionBy("product_id").orderBy(
+        F.col("orders_both").desc(), F.col("_other_orders").asc(), F.col("recommended_product_id").asc())
+    return (others.join(rarity, "recommended_product_id")
+            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= top_n)
+            .join(counts, "product_id")
+            .select("product_id", "position", "recommended_product_id", "orders_both",
+                    ratio(F.col("orders_both"), F.col("_orders")).alias("confidence")))
+
+
+def category_demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, translation: DataFrame,
+                             weeks: int = 4, mean_weeks: int = 8) -> DataFrame:
+    """Weekly item revenue per English category: the last ``weeks`` full weeks and a forecast of the next.
+
+    The forecast is the mean of the ``mean_weeks`` full weeks before the
+    forecast period; a week without sales counts as 0.  The last full weeks are
+    forecast the same way from the weeks before them, so ``actual_revenue``
+    beside ``forecast_revenue`` shows how far off the method is.  Weeks start on
+    Sunday, and one is full if its Saturday isn't after the latest purchase.
+    """
+    latest = orders.where(valid_timeline()).agg(F.max(F.to_date(PURCHASED))).first()[0] or dt.date(1970, 1, 1)
+    after = latest + dt.timedelta(days=1)
+    last = after - dt.timedelta(days=after.isoweekday() % 7 + 7)
+    starts = [last + dt.timedelta(weeks=i - weeks + 1) for i in range(2 * weeks)]
+    sunday = F.date_sub(F.to_date(PURCHASED), F.dayofweek(PURCHASED) - 1)
+    per_product = (valid_order_lines(orders, items).withColumn("_week", sunday).where(F.col("_week") <= F.lit(last))
+                   .groupBy("product_id", "_week").agg(F.sum("price").alias("_revenue")))
+
+    def revenue(first: dt.date, end: dt.date) -> Column:
+        within = (F.col("_week") >= F.lit(first)) & (F.col("_week") < F.lit(end))
+        return F.coalesce(F.sum(F.when(within, F.col("_revenue"))), F.lit(0)).cast(MONEY_SUM)
+
+    means = [revenue(s - dt.timedelta(weeks=mean_weeks), s).cast("double") / mean_weeks for s in (starts[0], starts[weeks])]
+    rows = [F.struct(F.lit(s).alias("week_start"),
+                     (revenue(s, s + dt.timedelta(weeks=1)) if i < weeks else F.lit(None).cast(MONEY_SUM)).alias("actual_revenue"),
+                     means[i // weeks].alias("forecast_revenue")) for i, s in enumerate(starts)]
+    return (per_product.join(product_categories(products, translation), "product_id")
+            .groupBy("category").agg(F.array(*rows).alias("_rows"))
+            .select("category", F.inline("_rows")))
+
+
 _VALID =("(o.order_purchase_timestamp < o.order_delivered_customer_date "
           "OR o.order_delivered_customer_date IS NULL)")
 
@@ -452,6 +512,20 @@ SELECT category, review_score, reviews,
 FROM g
 """
 
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT oi.order_id, oi.product_id
+           FROM order_items oi JOIN shop_orders o ON oi.order_id = o.order_id WHERE {_VALID}),
+     n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+     p AS (SELECT x.product_id, y.product_id AS other, count(*) AS orders_both
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+     r AS (SELECT p.*, row_number() OVER (PARTITION BY p.product_id ORDER BY p.orders_both DESC, n.orders, p.other) AS place
+           FROM p JOIN n ON n.product_id = p.other)
+SELECT r.product_id, r.place AS "position", r.other AS recommended_product_id, r.orders_both,
+       r.orders_both::DOUBLE / n.orders AS confidence
+FROM r JOIN n ON n.product_id = r.product_id
+WHERE r.place <= 5
+"""
+
 SELLER_REVENUE_CONCENTRATION_SQL = f"""
 WITH s AS (
   SELECT pc.category, oi.seller_id, sum(oi.price) AS revenue

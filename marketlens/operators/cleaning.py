@@ -10,7 +10,7 @@ the country, exact repeated rows and spelling variants of city names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import valid_timeline
@@ -91,6 +91,24 @@ def clean_zip_centroids(geolocation: DataFrame) -> DataFrame:
                  F.avg("geolocation_lng").alias("avg_lng")))
 
 
+def standard_formats(table: str) -> dict[str, Column]:
+    """The columns of ``table`` that have a standard format, with their standardised values.
+
+    Statuses and category names are lower case without outer spaces, zip
+    prefixes have at least five digits, and every product has a category.
+    """
+    tidy = lambda c: F.lower(F.trim(c))
+    prefix = {"customers": "customer_zip_code_prefix", "sellers": "seller_zip_code_prefix",
+              "geolocation": "geolocation_zip_code_prefix"}.get(table)
+    if prefix:
+        return {prefix: F.when(F.char_length(prefix) < 5, F.lpad(prefix, 5, "0")).otherwise(F.col(prefix))}
+    return {
+        "shop_orders": {"order_status": tidy("order_status")},
+        "products": {"product_category_name": F.coalesce(tidy("product_category_name"), F.lit(UNKNOWN_CATEGORY))},
+        "product_category_name_translation": {"product_category_name": tidy("product_category_name")},
+    }.get(table, {})
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view so SQL and later steps can reuse it."""
     df.createOrReplaceTempView(name)

@@ -10,7 +10,9 @@ stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import valid_timeline
 from marketlens.operators import (
     bundles,
     catalog,
@@ -84,6 +86,38 @@ def ingest_marketplace_tables(spark: SparkSession, folder: str, out_dir: str | N
     return ingest_tables(spark, {name: table_path(folder, name) for name in TABLE_NAMES}, out)
 
 
+def clean_marketplace_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write cleaned copies of the nine tables; return what changed, per table.
+
+    Formats are standardised, then rows that are now equal collapse to one, then
+    impossible orders and the lines, payments and reviews without a possible
+    order go to ``<out_dir>/_quarantine``.  ``out_dir`` is a table folder that
+    every job can read.
+    """
+    t, run_id = Tables(spark, folder), committed.new_run_id()
+    out = out_dir or work_folder(spark, "clean_marketplace_tables")
+    rows, possible = [], None
+    for name in sorted(TABLE_NAMES, key=lambda n: n != "shop_orders"):  # the others need the orders kept
+        source, formats = getattr(t, name), cleaning.standard_formats(name)
+        changed = sum((F.count_if(~new.eqNullSafe(F.col(c))) for c, new in formats.items()), F.lit(0))
+        rows_in, values_changed = source.agg(F.count(F.lit(1)), changed).first()
+        clean = source.withColumns(formats).distinct()
+        if name == "shop_orders":
+            kept, aside = clean.where(valid_timeline()), clean.where(~valid_timeline())
+        elif "order_id" in clean.columns:
+            kept, aside = (clean.join(possible, "order_id", how).select(*clean.columns) for how in ("left_semi", "left_anti"))
+        else:
+            kept, aside = clean, clean.where(F.lit(False))
+        stored = spark.read.parquet(committed.write_version(kept, f"{out}/{name}", run_id))
+        held = spark.read.parquet(committed.write_version(aside, f"{out}/_quarantine/{name}", run_id)).count()
+        if name == "shop_orders":
+            possible = stored.select("order_id")
+        rows_out = stored.count()
+        rows.append((name, rows_in, values_changed, rows_in - held - rows_out, held, rows_out))
+    return spark.createDataFrame(rows, "table_name string, rows_in bigint, values_changed bigint, "
+                                       "rows_repeated bigint, rows_quarantined bigint, rows_out bigint")
+
+
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.data_quality_report(t.orders, t.customers, t.items, t.payments, t.reviews,
@@ -189,6 +223,11 @@ def delivery_estimate_slack(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.delivery_estimate_slack(t.orders, t.customers)
 
 
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fulfilment.late_delivery_causes(t.orders, t.customers)
+
+
 def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.order_funnel(Tables(spark, folder).orders)
 
@@ -306,6 +345,16 @@ def seller_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.seller_revenue_concentration(t.orders, t.items, t.products, t.translation)
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog.product_recommendations(t.orders, t.items)
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog.category_demand_forecast(t.orders, t.items, t.products, t.translation)
+
+
 def product_bundle_components(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return bundles.product_bundle_components(t.orders, t.items)
@@ -380,6 +429,8 @@ def order_line_facts(spark: SparkSession, folder: str, out_dir: str | None = Non
     t = Tables(spark, folder)
     out = out_dir or work_folder(spark, "order_line_facts")
     table = facts.order_line_facts(t.orders, t.items, t.customers, t.sellers, t.products, t.translation)
+    # Gather each month's rows in few tasks, so that a month has few files; large months are split.
+    table = table.hint("rebalance", "purchase_month")
     path = committed.write_version(table, f"{out}/order_line_facts", partition_by=["purchase_month"])
     return spark.read.parquet(path).select(*facts.FACT_COLUMNS)
 

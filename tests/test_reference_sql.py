@@ -32,6 +32,7 @@ CASES = [
     ("review_score_by_delivery", fulfilment.REVIEW_SCORE_BY_DELIVERY_SQL, False),
     ("monthly_delivery_trend", fulfilment.MONTHLY_DELIVERY_TREND_SQL, False),
     ("delivery_estimate_slack", fulfilment.DELIVERY_ESTIMATE_SLACK_SQL, False),
+    ("late_delivery_causes", fulfilment.LATE_DELIVERY_CAUSES_SQL, False),
     ("state_revenue_flows", fulfilment.STATE_REVENUE_FLOWS_SQL, False),
     ("freight_share_by_state", fulfilment.FREIGHT_SHARE_BY_STATE_SQL, False),
     ("monthly_revenue", revenue.MONTHLY_REVENUE_SQL, False),
@@ -49,6 +50,7 @@ CASES = [
     ("product_pairs", catalog.PRODUCT_PAIRS_SQL, False),
     ("basket_category_pairs", catalog.BASKET_CATEGORY_PAIRS_SQL, True),
     ("category_pair_association", catalog.CATEGORY_PAIR_ASSOCIATION_SQL, False),
+    ("product_recommendations", catalog.PRODUCT_RECOMMENDATIONS_SQL, False),
     ("category_review_distribution", catalog.CATEGORY_REVIEW_DISTRIBUTION_SQL, False),
     ("seller_revenue_concentration", catalog.SELLER_REVENUE_CONCENTRATION_SQL, True),
     ("review_id_conflicts", reviews.REVIEW_ID_CONFLICTS_SQL, False),
