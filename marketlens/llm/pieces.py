@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 
 MARK = "▁"
 #: New chunks after which a task forgets those that it hasn't met since the last time it forgot.
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 200_000
 #: Characters of text that are encoded at once.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 _codecs: dict[int, Codec] = {}
