@@ -7,7 +7,8 @@ a priority queue holds the branches passed by, nearest centre on top.
 
 How many leaves to visit is measured, not guessed.  For a bounded set of
 calibration queries the true neighbours come from a search of the whole table;
-leaf visits widen until the wanted part of them is found.
+leaf visits widen until the wanted part of them is found.  These queries take no
+part in fitting the tree, as vectors that shaped its centres are easier to find.
 
 Queries meet vectors leaf by leaf.  A leaf that holds far more vectors than
 others is dealt over several tasks, each of which returns its best few, and of
@@ -194,10 +195,12 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 10, recall: floa
     count = vectors.count()
     if count < 2:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    sample = _matrix(pa.array(sample_by_hash(vectors, "vec_id", SAMPLE).orderBy("vec_id").toPandas()["embedding"].tolist()))
+    known = sample_by_hash(asked, "vec_id", CALIBRATION_QUERIES, "calibration").orderBy("vec_id").toPandas()
+    # Up to LEAF_VECTORS vectors are a single leaf, so nothing needs to be kept apart.
+    others = vectors if count <= LEAF_VECTORS else vectors.where(~F.col("vec_id").isin(known["vec_id"].tolist()))
+    sample = _matrix(pa.array(sample_by_hash(others, "vec_id", SAMPLE).orderBy("vec_id").toPandas()["embedding"].tolist()))
     leaf_size = max(LEAST_SAMPLED_PER_LEAF, LEAF_VECTORS * len(sample) // count)
     tree = build_tree(sample, leaf_size)
-    known = sample_by_hash(asked, "vec_id", CALIBRATION_QUERIES).orderBy("vec_id").toPandas()
     known_vectors = np.array(known["embedding"].tolist()).reshape(len(known), sample.shape[1])
     visits = visits_needed(tree, _exact_search(vectors, tree, known["vec_id"].to_numpy(), known_vectors, k), known_vectors, recall)
     # Fewer leaves than this could hold fewer than k others.

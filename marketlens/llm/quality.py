@@ -107,12 +107,15 @@ def held_out(id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def sample_by_hash(rows: DataFrame, id: str, most: int) -> DataFrame:
-    """About ``most`` rows chosen by the hash of ``id``, or all if there are fewer; the same ones each time."""
+def sample_by_hash(rows: DataFrame, id: str, most: int, salt: str = "sample") -> DataFrame:
+    """About ``most`` rows chosen by the hash of ``id``, or all if there are fewer; the same ones each time.
+
+    Samples with different salts are independent of each other.
+    """
     n = rows.count()
     if n <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id), F.lit(1 << 30)) < int(most / n * (1 << 30)))
+    return rows.where(F.pmod(F.xxhash64(F.lit(salt), id), F.lit(1 << 30)) < int(most / n * (1 << 30)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
