@@ -9,6 +9,7 @@ How many leaves to visit is measured, not guessed.  For a bounded set of
 calibration queries the true neighbours come from a search of the whole table;
 leaf visits widen until the wanted part of them is found.  These queries take no
 part in fitting the tree, as vectors that shaped its centres are easier to find.
+A query whose leaves hold too few vectors to answer it visits further ones.
 
 Queries meet vectors leaf by leaf.  A leaf that holds far more vectors than
 others is dealt over several tasks, each of which returns its best few, and of
@@ -63,13 +64,17 @@ class Tree:
                 waiting.extend((child, rows[nearest == i]) for i, child in enumerate(self.children[node]))
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves of a best-bin-first search."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, least: int, held: np.ndarray | None = None, wanted: int = 0) -> list[int]:
+        """The first leaves of a best-bin-first search: ``least`` of them, and more until they hold ``wanted`` vectors.
+
+        ``held`` has the number of vectors in each leaf.
+        """
+        queue, found, total = [(0.0, 0)], [], 0
+        while queue and (len(found) < least or total < wanted):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(self.leaf[node])
+                total += 0 if held is None else held[self.leaf[node]]
             else:
                 for distance, child in zip(squared(query[None], self.centres[node])[0], self.children[node]):
                     heapq.heappush(queue, (float(distance), child))
@@ -203,8 +208,6 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 10, recall: floa
     tree = build_tree(sample, leaf_size)
     known_vectors = np.array(known["embedding"].tolist()).reshape(len(known), sample.shape[1])
     visits = visits_needed(tree, _exact_search(vectors, tree, known["vec_id"].to_numpy(), known_vectors, k), known_vectors, recall)
-    # Fewer leaves than this could hold fewer than k others.
-    visits = tree.leaves if count <= 20 * k else visits
     return _search(vectors, asked, tree, sample, visits, k)
 
 
@@ -229,7 +232,8 @@ def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, sample: np.ndarray
         for batch in batches:
             if batch.num_rows:
                 matrix = _matrix(batch.column(1))
-                leaves = [tree.visits(q, visits) for q in matrix]
+                # One more than k, as the query itself may be in these leaves.
+                leaves = [tree.visits(q, visits, held, k + 1) for q in matrix]
                 limits = [reach(q, sample[np.isin(sampled_leaf, own)], k) for q, own in zip(matrix, leaves)]
                 yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.list_(pa.int64())), pa.array(limits), *batch.columns],
                                                  names=["leaves", "reach", "vec_id", "embedding"])
@@ -244,9 +248,10 @@ def _search(vectors: DataFrame, asked: DataFrame, tree: Tree, sample: np.ndarray
 
     placed = vectors.mapInArrow(place, "leaf long, vec_id long, embedding array<double>").checkpoint()
     # One row per leaf, and the sample bounds the number of leaves.
-    tasks = [1] * tree.leaves
+    held = np.zeros(tree.leaves, np.int64)
     for leaf, n in placed.groupBy("leaf").count().collect():
-        tasks[leaf] = -(-n // VECTORS_PER_TASK)
+        held[leaf] = n
+    tasks = [max(1, -(-int(n) // VECTORS_PER_TASK)) for n in held]
     tasks_of = F.element_at(F.lit(tasks), (F.col("leaf") + 1).cast("int"))
     dealt = placed.withColumn("task", F.pmod(F.xxhash64("vec_id"), tasks_of).cast("int"))
     routed = (asked.select("vec_id", "embedding").mapInArrow(route, "leaves array<long>, reach double, vec_id long, embedding array<double>")
