@@ -1,9 +1,11 @@
 """Removing lines that repeat, exactly or nearly, across the documents of a corpus.
 
 Lines are near copies if at most ``max_edits`` insertions, deletions or
-replacements of characters part them.  If a line is cut into ``max_edits + 1``
-segments, one of them must occur unchanged in every near copy, close to where it
-stands.  So each line is listed under its segments, and each line looks up the
+replacements of characters part them, or a few of whole words.  How many words
+depends on the shorter line: one from FIRST_WORDS words on, and one more each time
+their number doubles.  If a line is cut into one segment more than it may have
+edits, one of them must occur unchanged in every near copy, close to where it
+stands.  This holds for segments of characters and of words.  So each line is listed under its segments, and each line looks up the
 substrings of its own that could be such a segment, for every length that a near
 copy can have.  Lines that meet under a key are verified with the edit distance,
 kept in one machine word per error count because only a band around the diagonal
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -35,8 +38,11 @@ from marketlens.llm.buckets import part_pairs
 from marketlens.operators.components import connected_components
 from marketlens.session import checkpoint_root
 
+#: Words of the shortest lines that are near copies if one word differs.
+FIRST_WORDS = 6
 #: Bits of the map of shared keys (2 MB).
 MAP_BITS = 1 << 24
+KEY_BITS = 44
 #: Characters of lines that are hashed, or sent on, at once.
 CHARS_AT_ONCE = 500_000
 #: An odd factor of the polynomial hash, its inverse modulo 2**64, and a factor for seeds.
@@ -45,56 +51,85 @@ _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 _SEED_FACTOR = np.uint64(0xFF51AFD7ED558CCD)
 
 
+def word_edits(words: int) -> int:
+    """How many edits of words may part a line of so many words from a longer near copy."""
+    return (words // FIRST_WORDS).bit_length()
+
+
 @lru_cache(maxsize=1 << 14)
-def key_places(size: int, max_edits: int) -> np.ndarray:
+def key_places(size: int, max_edits: int | None) -> np.ndarray:
     """Keys of a line of ``size`` characters, one row each: start, end, seed, and whether it is listed under the key.
 
-    A line only looks up the others.
+    A line only looks up the others.  Without ``max_edits``, ``size`` counts
+    words, and :func:`word_edits` says how many may differ.
     """
-    parts, places = max_edits + 1, []
-    for length in range(size, max(parts, size - max_edits) - 1, -1):
-        shift, start = size - length, 0
+    places, most = [], word_edits(size) if max_edits is None else max_edits
+    for length in range(size, size - most - 1, -1):
+        edits = word_edits(length) if max_edits is None else max_edits
+        shift, start, parts = size - length, 0, edits + 1
+        if length < parts or shift > edits or not edits and max_edits is None:
+            break
         for i in range(parts):
             width = length // parts + (i >= parts - length % parts)
             # A segment moves by no more than the edits before it, nor than those after it allow.
-            first = max(0, start - i, start + shift - (max_edits - i))
-            last = min(size - width, start + i, start + shift + max_edits - i)
+            first = max(0, start - i, start + shift - (edits - i))
+            last = min(size - width, start + i, start + shift + edits - i)
             places.extend((at, at + width, length * parts + i, not shift and at == start) for at in range(first, last + 1))
             start += width
     return np.array(places, np.int64).reshape(-1, 4)
 
 
 def line_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(line's place in lines, key, listed)`` of every key of every line.
+    """``(line's place in lines, key, listed)`` of every key of every line, by characters and by words.
 
-    A key is a hash of a substring and its seed.  Substrings are hashed as
-    polynomials, from running sums over all characters, so each costs the same
-    whatever its length.
+    An edited character changes two words at most, when a space comes or goes.  So
+    lines that may differ in twice ``max_edits`` words need no keys by characters.
+    """
+    split = pc.split_pattern(pa.array(lines, pa.string()), " ")
+    counts = pc.list_value_length(split).to_numpy().astype(np.int64)
+    # Word counts of near copies by characters differ by max_edits at most.
+    few = np.flatnonzero(counts < (FIRST_WORDS << max(0, 2 * max_edits - 1)) + max_edits)
+    short = [lines[i] for i in few]
+    characters = np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), np.uint32)
+    row, key, listed = _keys(np.fromiter(map(len, short), np.int64, len(short)), characters, max_edits)
+    by_characters = few[row], key, listed
+    words = split.flatten().dictionary_encode()
+    hashes = np.array([crc32(w) for w in words.dictionary.cast(pa.binary()).to_pylist()], np.uint32)
+    by_words = _keys(counts, hashes[words.indices.to_numpy()], None)
+    return tuple(np.concatenate(both) for both in zip(by_characters, by_words))
+
+
+def _keys(sizes: np.ndarray, units: np.ndarray, max_edits: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of lines that have ``sizes`` units each, characters or words; ``units`` has those of all lines.
+
+    A key is a hash of a run of units and its seed.  Runs are hashed as
+    polynomials, from running sums over all units, so each costs the same
+    whatever its length.  Keys have KEY_BITS bits, as most are only counted; runs
+    that share one by chance are told apart when their lines are verified.
     """
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     distinct, own = np.unique(sizes, return_inverse=True)
     tables = [key_places(int(size), max_edits) for size in distinct]
     counts = np.array([len(t) for t in tables], np.int64)
     per_line = counts[own]
-    row = np.repeat(np.arange(len(lines)), per_line)
+    row = np.repeat(np.arange(len(sizes)), per_line)
     skipped = (np.cumsum(counts) - counts)[own] - (np.cumsum(per_line) - per_line)
     start, end, seed, listed = np.concatenate([np.empty((0, 4), np.int64), *tables])[np.arange(len(row)) + skipped[row]].T
     begin = (np.cumsum(sizes) - sizes)[row]
 
-    characters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32) + _FACTOR
-    powers = np.full(len(characters) + 1, _FACTOR)
+    units = units + _FACTOR
+    powers = np.full(len(units) + 1, _FACTOR)
     powers[0] = 1
     np.cumprod(powers, out=powers)
-    sums = np.zeros(len(characters) + 1, np.uint64)
-    np.cumsum(characters * powers[:-1], out=sums[1:])
+    sums = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum(units * powers[:-1], out=sums[1:])
     powers[1:] = _INVERSE
     np.cumprod(powers, out=powers)
     key = (sums[begin + end] - sums[begin + start]) * powers[begin + start] + seed.astype(np.uint64) * _SEED_FACTOR
     key = (key ^ key >> np.uint64(32)) * _FACTOR
-    return row, ((key ^ key >> np.uint64(29)) >> np.uint64(1)).astype(np.int64), listed.astype(bool)
+    return row, ((key ^ key >> np.uint64(29)) >> np.uint64(64 - KEY_BITS)).astype(np.int64), listed.astype(bool)
 
 
-def _shared_start(a: str, b: str) -> int:
+def _shared_start(a: str | list[str], b: str | list[str]) -> int:
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
@@ -105,8 +140,17 @@ def _shared_start(a: str, b: str) -> int:
     return low
 
 
-def within_edits(a: str, b: str, max_edits: int) -> bool:
-    """Whether the edit distance of ``a`` and ``b`` is at most ``max_edits``.
+def near_copies(a: str, b: str, max_edits: int) -> bool:
+    """Whether at most ``max_edits`` characters, or as many words as :func:`word_edits` allows, part two lines."""
+    if within_edits(a, b, max_edits):
+        return True
+    a, b = a.split(" "), b.split(" ")
+    most = word_edits(min(len(a), len(b)))
+    return most > 0 and within_edits(a, b, most)
+
+
+def within_edits(a: str | list[str], b: str | list[str], max_edits: int) -> bool:
+    """Whether the edit distance of ``a`` and ``b``, texts or lists of words, is at most ``max_edits``.
 
     Bit ``e`` of ``states[d]`` says that, after some characters of ``b``, the
     prefix of ``a`` that is ``e - max_edits`` longer is within ``d`` edits.
@@ -155,8 +199,10 @@ def _key_rows(near_chars: int, max_edits: int, wanted: np.ndarray | None):
                 ids, texts = (column.slice(first, last - first) for column in long.columns)
                 row, key, listed = line_keys(texts.to_pylist(), max_edits)
                 if wanted is None:
-                    yield pa.RecordBatch.from_arrays([pa.array(key), ids.take(pa.array(row)), pa.array(listed)],
-                                                     names=["bucket", "line_id", "listed"])
+                    # Half of a line's id is enough to see whether other lines share a key, and moves less.
+                    half = ids.to_numpy().astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(half[row]), pa.array(listed)],
+                                                     names=["bucket", "half_id", "listed"])
                     continue
                 shared = np.flatnonzero(wanted[key % MAP_BITS >> 3] >> (key & 7) & 1)
                 row, key, listed = row[shared], key[shared], listed[shared]
@@ -198,7 +244,7 @@ def _linked(max_edits: int):
                 for a in listed:
                     for b, line in lines.items():
                         ra, rb = find(a), find(b)
-                        if ra != rb and within_edits(lines[a], line, max_edits):
+                        if ra != rb and near_copies(lines[a], line, max_edits):
                             root[max(ra, rb)] = min(ra, rb)
                             src.append(a)
                             dst.append(b)
@@ -208,9 +254,9 @@ def _linked(max_edits: int):
 
 
 def near_line_links(lines: DataFrame, max_edits: int, near_chars: int) -> DataFrame:
-    """Links ``(src, dst)`` that connect lines within ``max_edits``, from ``(line_id, line)`` with repeats."""
-    keys = lines.mapInArrow(_key_rows(near_chars, max_edits, None), "bucket long, line_id long, listed boolean")
-    shared = (keys.groupBy("bucket").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"),
+    """Links ``(src, dst)`` that connect near copies, from ``(line_id, line)`` with repeats."""
+    keys = lines.mapInArrow(_key_rows(near_chars, max_edits, None), "bucket long, half_id int, listed boolean")
+    shared = (keys.groupBy("bucket").agg(F.min("half_id").alias("a"), F.max("half_id").alias("b"),
                                          F.max("listed").alias("listed"), F.count(F.lit(1)).alias("n"))
               .where("a != b and listed").select("bucket", "n").checkpoint())
     texts = lines.mapInArrow(_key_rows(near_chars, max_edits, _bitmap(shared)),
