@@ -28,12 +28,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.skew import join_per_key
 from marketlens.llm import subwords
-from marketlens.llm.quality import sample_by_hash
 from marketlens.session import checkpoint_root
 
 BITS = 16
-#: Labelled documents that the trigram frequencies come from at most, on average; chosen by hash.
-TRAINING_DOCUMENTS = 4000
+#: Labelled documents of each language that its trigram frequencies come from at most, on average; chosen by hash.
+TRAINING_DOCUMENTS = 1000
 EVIDENCE_TRIGRAMS = 200
 #: Pages' worth of weight that the wider group has in a host's and a suffix's frequencies.
 PRIOR_PAGES = 10.0
@@ -48,8 +47,18 @@ def visible_text(page: str | None) -> str:
 
 
 def learn_trigrams(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Languages in ``lang`` and, for each, the log frequency of every trigram bucket."""
-    rows = sample_by_hash(docs.where("lang is not null and text is not null"), "doc_id", most).select("lang", "text")
+    """Languages in ``lang`` and, for each, the log frequency of every trigram bucket.
+
+    Every language counts, however rare: each has a sample of its own.
+    """
+    labelled = docs.where("lang is not null and text is not null")
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
+    common = {lang: most / n for lang, n in sizes.items() if n > most}
+    share = F.lit(1.0)
+    for lang, part in common.items():
+        share = F.when(F.col("lang") == lang, part).otherwise(share)
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    rows = labelled.where(place < share).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -60,7 +69,7 @@ def learn_trigrams(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[lis
                     own += np.bincount(subwords.ngrams(data, BITS), minlength=1 << BITS)
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], names=["lang", "counts"])
 
-    found = rows.repartition(1).mapInArrow(count, "lang string, counts binary").orderBy("lang").collect()
+    found = rows.repartition("lang").mapInArrow(count, "lang string, counts binary").orderBy("lang").collect()
     counts = np.array([np.frombuffer(bytes(r.counts), np.int64) for r in found]).reshape(-1, 1 << BITS) + 0.5
     return [r.lang for r in found], np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
