@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.skew import join_per_key
 
 #: Bytes of a record's block in one segment.
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 13
 #: Bytes in a chunk of the transfer framing.
 CHUNK_BYTES = 1 << 14
 #: Payloads below this length are always stored in full.
