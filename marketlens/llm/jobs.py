@@ -12,11 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact, language, lines, mixing, neighbours, pieces, quality, simhash, warc
+from marketlens.llm import exact, language, lines, mixing, neighbours, pieces, quality, repair, simhash, urls, warc, whitening
 from marketlens.session import work_folder
 
 #: Mean weights 3, 1 and 2 over three phases: early, steady and late sources.
 CURRICULUM = [[4.0, 3.0, 2.0], [1.0, 1.0, 1.0], [1.0, 2.0, 3.0]]
+#: Addresses that are judged by rule.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 #: Score from which a document counts as good.
 GOOD = 0.7
 
@@ -86,3 +88,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight strongest components of all vectors, with unit variance.
+
+    ``deviation`` is null where it doesn't fit into a long.
+    """
+    white = whitening.whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def judge_pages(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Whether to allow or block every page's address, by rule or as learned from the labelled addresses."""
+    judged = urls.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES, *urls.train(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_score")
+
+
+def repair_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with every conversation, its cheapest repair and a digest of the repaired text.
+
+    ``conversations`` lists every ``conv_id`` to report on, also those without messages.
+    """
+    report, repaired = repair.repair(messages)
+    line = F.struct("line", F.concat("role", F.lit(":"), "text").alias("text"))
+    texts = repaired.groupBy("conv_id").agg(F.array_join(F.sort_array(F.collect_list(line))["text"], "\n").alias("_text"))
+    number = lambda c, name: F.coalesce(c, F.lit(0)).cast("long").alias(name)
+    named = [number("gaps", "gaps"), number("blank", "blank"), number("duplicate", "duplicate"), number("unfinished", "truncated"),
+             number("illegal", "illegal"), number("cost", "cost"), F.coalesce("audit", F.lit("")).alias("audit")]
+    return (conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(texts, "conv_id", "left")
+            .select("conv_id", *named, F.sha2(F.coalesce("_text", F.lit("")).cast("binary"), 256).alias("repaired_sha256")))
