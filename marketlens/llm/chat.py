@@ -41,11 +41,22 @@ def text_parts(text: Column) -> Column:
                             none.cast("string").alias("uri"), none.cast("long").alias("units")))
 
 
-def visit(part: Column) -> Column:
-    """What a part becomes: escaped text, or its type's placeholder."""
-    known = part["type"].isin(*TOKENS_PER_UNIT)
-    return (F.when(known, F.concat(F.lit("<|"), part["type"], F.lit("|>")))
-            .otherwise(escape(F.coalesce(part["text"], F.lit("")))))
+def visit(parts: Column) -> Column:
+    """The body that the parts of a message make: escaped text, and a placeholder for each attachment.
+
+    Neighbouring text parts are joined before they are escaped, as a control string may begin in one and end in another.
+    """
+    def step(done: Column, part: Column) -> Column:
+        placeholder = F.concat(done["body"], escape(done["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        known = F.coalesce(part["type"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        return F.when(known, _visited(placeholder, F.lit(""))).otherwise(
+            _visited(done["body"], F.concat(done["text"], F.coalesce(part["text"], F.lit("")))))
+
+    return F.aggregate(parts, _visited(F.lit(""), F.lit("")), step, lambda done: F.concat(done["body"], escape(done["text"])))
+
+
+def _visited(body: Column, text: Column) -> Column:
+    return F.struct(body.alias("body"), text.alias("text"))
 
 
 def attachments(parts: Column) -> Column:
@@ -65,7 +76,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     (from 1) and length of each range, in characters.  Messages with a null
     ``conv_id`` are one conversation.
     """
-    body = F.coalesce(F.array_join(F.transform("content", visit), ""), F.lit(""))
+    body = F.coalesce(visit(F.col("content")), F.lit(""))
     opening = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(TEXT))
     none = F.array().cast("array<struct<type:string,uri:string,tokens:bigint>>")
     written = messages.select("conv_id", "turn", "role", opening.alias("_opening"), body.alias("_body"),
