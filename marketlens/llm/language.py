@@ -37,8 +37,9 @@ EVIDENCE_TRIGRAMS = 200
 #: Pages' worth of weight that the wider group has in a host's and a suffix's frequencies.
 PRIOR_PAGES = 10.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>", re.S | re.I)
-_TAG = re.compile(r"<[^>]*>")
+# What is never closed goes on to the end of the page, so each pattern reads a page once.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*+>|\Z)", re.S | re.I)
+_TAG = re.compile(r"<(?=[a-z/!?])[^>]*(?:>|\Z)", re.I)
 
 
 def visible_text(page: str | None) -> str:
@@ -76,7 +77,7 @@ def learn_trigrams(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[lis
 
 def text_likelihoods(pages: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """``(page_id, url, declared, likelihood)``: log likelihoods of each page's text, by language."""
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^<>]*?\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
     rows = pages.select("page_id", "url", declared.alias("declared"), "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +85,8 @@ def text_likelihoods(pages: DataFrame, frequencies: np.ndarray) -> DataFrame:
             out = np.zeros((batch.num_rows, len(frequencies)))
             for start, end, data, offsets in subwords.portions([visible_text(p.as_py()).lower().strip() for p in batch.column("html")]):
                 grams, lengths = subwords.ngrams(data, BITS), np.diff(offsets)
-                weight = np.minimum(lengths - 1, EVIDENCE_TRIGRAMS) / lengths
+                # Every text ends with two bytes of its own; an empty one is no evidence.
+                weight = np.where(lengths > 2, np.minimum(lengths - 1, EVIDENCE_TRIGRAMS) / lengths, 0)
                 for k, table in enumerate(frequencies):
                     out[start:end, k] = np.add.reduceat(table[grams], offsets[:-1], dtype=float) * weight
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(list(out), pa.list_(pa.float64()))],
