@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Slices per source.
 SLICES = 1024
-_SOURCE, _SLICE, _ORDER, _BEFORE, _SIZE = "_source", "_slice", "_order", "_before", "_size"
+_SOURCE, _SLICE, _ORDER, _BEFORE, _WEIGHTS = "_source", "_slice", "_order", "_before", "_weights"
 
 
 def word_count(text: Column) -> Column:
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, total: float = 1.5, max_re
     chosen = targets(whole.join(weights, _SOURCE), total, max_repeats)
     earlier = Window.partitionBy(_SOURCE).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     starts = (slices.withColumn(_BEFORE, F.coalesce(F.sum("_slice_size").over(earlier), F.lit(0)))
-              .drop("_slice_size").join(chosen, _SOURCE, "left")
+              .drop("_slice_size").join(chosen.drop("weight").withColumnRenamed("weights", _WEIGHTS), _SOURCE, "left")
               .withColumn("source_size", F.coalesce("source_size", F.lit(0)))
               .withColumn("target", F.coalesce("target", F.lit(0.0))))
     in_slice = (Window.partitionBy(_SOURCE, _SLICE).orderBy(_ORDER, "doc_id", "size")
@@ -93,10 +93,10 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, total: float = 1.5, max_re
     copies = F.when(rounds > 0, F.ceil(rounds)).otherwise(0).cast("int")
     demand = F.transform(F.sequence(F.lit(0), F.col("copies") - 1),
                          lambda k: (F.col("_middle") + k * F.col("source_size")) / F.col("target"))
-    positions = F.when(F.col("copies") > 0, F.transform(demand, lambda d: time_of(d, F.col("weights"))))
+    positions = F.when(F.col("copies") > 0, F.transform(demand, lambda d: time_of(d, F.col(_WEIGHTS))))
     return (sized.join(starts, [_SOURCE, _SLICE]).withColumn("_middle", middle)
             .withColumn("copies", copies).withColumn("positions", F.coalesce(positions, F.array().cast("array<double>")))
-            .drop(_SOURCE, _SLICE, _ORDER, _BEFORE, "_middle", "weights", "weight"))
+            .drop(_SOURCE, _SLICE, _ORDER, _BEFORE, "_middle", _WEIGHTS))
 
 
 def time_of(demand: Column, weights: Column) -> Column:
@@ -110,6 +110,6 @@ def time_of(demand: Column, weights: Column) -> Column:
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """One row per copy that the mix takes, range-sorted by its ``position`` in training."""
-    return (mixed.withColumn("position", F.explode("positions"))
-            .drop("size", "source_size", "target", "copies", "positions").orderBy("position", "doc_id"))
+    """One row per copy that the mix takes, range-sorted by its position in training, without the columns that mixing added."""
+    return (mixed.withColumn("_position", F.explode("positions")).orderBy("_position", "doc_id")
+            .drop("size", "source_size", "target", "copies", "positions", "_position"))
