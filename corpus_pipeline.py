@@ -39,7 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by their sources' weights, as often as the mix needs, in training order."""
     schedule = mixing.cycled_schedule(docs.select("source").distinct(), jobs.CURRICULUM)
-    return mixing.training_order(mixing.mix_sources(docs, schedule)).select(*docs.columns)
+    # Whole rows travel as one column, so no column of theirs is taken for one that mixing adds.
+    rows = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("_words"), F.struct(*docs.columns).alias("_row"))
+    return mixing.training_order(mixing.mix_sources(rows, schedule, size=F.col("_words"))).select("_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
