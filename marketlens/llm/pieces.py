@@ -3,11 +3,15 @@
 A text becomes one string in which every space is the mark U+2581, with one
 mark in front.  No piece has a mark after another character, so the string
 splits before each run of marks into chunks that merge independently.  In each
-chunk an agenda (a heap) of adjacent symbol pairs, best score first and then
-leftmost, says which pair merges next; a symbol outside the vocabulary falls
-back to its UTF-8 bytes.  Chunks repeat a lot, so a task keeps the ids of those
-it has met, up to a bound, and compares every new one with the sentencepiece
-library's answer, an Arrow batch at a time.
+chunk an agenda of adjacent symbol pairs, best score first and then leftmost,
+says which pair merges next; a symbol outside the vocabulary falls back to its
+UTF-8 bytes.  Thousands of short chunks merge side by side: their agendas are the
+rows of one array, and each step takes the best pair of every row.  Long chunks
+and those with symbols outside the vocabulary have a heap of their own.
+
+Chunks repeat a lot, so a task keeps the ids of those it has met, up to a bound,
+and compares every new one with the sentencepiece library's answer, an Arrow
+batch at a time.
 
 The model file is small and fixed; its bytes travel with the task, so executors
 need no local copy.
@@ -20,6 +24,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +35,9 @@ MARK = "▁"
 REMEMBERED_CHUNKS = 200_000
 #: Characters of text that are encoded at once.
 BATCH_CHARS = 1_000_000
+#: Symbols of the longest chunks that merge side by side, and the number of such chunks.
+SHORT_CHUNK, SIDE_BY_SIDE = 32, 8192
+_NEVER = np.iinfo(np.int32).max
 
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 _codecs: dict[int, Codec] = {}
@@ -58,9 +66,67 @@ class Codec:
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids) or len(self.bytes) != 256:
             raise ValueError("needs a vocabulary whose pieces mark only word starts, with all byte pieces")
         self.scores = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
+        self._tabulate_pairs(size)
         self.chunks: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _tabulate_pairs(self, size: int) -> None:
+        """Sorted keys of all pairs of pieces that merge, with the rank of the merged piece's score and its id."""
+        ids, ranks = self.ids, {score: i for i, score in enumerate(sorted(set(self.scores.values())))}
+        pairs = sorted((ids[piece[:i]] * size + ids[piece[i:]], ranks[self.scores[piece]], merged) for piece, merged in ids.items()
+                       for i in range(1, len(piece)) if piece[:i] in ids and piece[i:] in ids)
+        self.size, (self.pairs, self.ranks, self.merged) = size, np.array(pairs or [(-1, _NEVER, -1)], np.int64).T.copy()
+        self.characters = np.full(0x110000, -1, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and id of what each pair merges to; a pair that doesn't merge is ranked last."""
+        key = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        known = (self.pairs[at] == key) & (left >= 0) & (right >= 0)
+        return np.where(known, self.ranks[at], _NEVER), self.merged[at]
+
+    def merge_all(self, chunks: list[str]) -> list[bytes]:
+        """Packed ids of each chunk."""
+        packed: list[bytes | None] = [None] * len(chunks)
+        short = sorted((i for i, c in enumerate(chunks) if len(c) <= SHORT_CHUNK), key=lambda i: len(chunks[i]))
+        for start in range(0, len(short), SIDE_BY_SIDE):
+            some = short[start:start + SIDE_BY_SIDE]
+            for i, ids in zip(some, self._merge_side_by_side([chunks[i] for i in some])):
+                packed[i] = ids
+        return [array("i", self.merge(c)).tobytes() if ids is None else ids for c, ids in zip(chunks, packed)]
+
+    def _merge_side_by_side(self, chunks: list[str]) -> list[bytes | None]:
+        """Packed ids of short chunks; None for those with symbols outside the vocabulary."""
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        rows, width = len(chunks), int(lengths.max()) + 1
+        inside = np.arange(width) < lengths[:, None]
+        # The last column stands for what lies beyond either end of a chunk.
+        symbols = np.full((rows, width), -1, np.int64)
+        symbols[inside] = self.characters[np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        foreign = (inside & (symbols < 0)).any(axis=1)
+        after = np.broadcast_to(np.minimum(np.arange(1, width + 1), width - 1), (rows, width)).copy()
+        before = np.broadcast_to(np.arange(-1, width - 1), (rows, width)).copy()
+        agenda, merged = np.full((rows, width), _NEVER, np.int64), np.zeros((rows, width), np.int64)
+        agenda[:, :-1], merged[:, :-1] = self._look_up(symbols[:, :-1], symbols[:, 1:])
+        row = np.flatnonzero(~foreign)
+        while len(row):
+            left = agenda[row].argmin(axis=1)
+            found = agenda[row, left] != _NEVER
+            row, left = row[found], left[found]
+            right = after[row, left]
+            following, previous = after[row, right], before[row, left]
+            symbols[row, left], symbols[row, right] = merged[row, left], -1
+            agenda[row, right], after[row, left], before[row, following] = _NEVER, following, left
+            agenda[row, left], merged[row, left] = self._look_up(symbols[row, left], symbols[row, following])
+            agenda[row, previous], merged[row, previous] = self._look_up(symbols[row, previous], symbols[row, left])
+        left_over = symbols >= 0
+        ids = symbols[left_over].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(left_over.sum(axis=1))).tolist()
+        return [None if f else ids[a:b] for f, a, b in zip(foreign.tolist(), [0, *ends], ends)]
+
     def merge(self, chunk: str) -> list[int]:
         """Ids of one chunk, by merging the best pair on the agenda until none is left."""
         scores, symbols, n = self.scores, list(chunk), len(chunk)
@@ -102,13 +168,13 @@ class Codec:
         again = chunks & self.older.keys()
         self.chunks.update(zip(again, map(self.older.__getitem__, again)))
         new = list(chunks - again)
-        merged = [self.merge(c) for c in new]
+        merged = self.merge_all(new)
         # The library puts the first mark in front itself, except before an empty text.
         expected = self.library.encode([c[1:] for c in new], num_threads=1)
         for chunk, ours, theirs in zip(new, merged, expected):
-            if ours != theirs and chunk != MARK:
-                raise ValueError(f"chunk {chunk!r} encodes to {ours}, the sentencepiece library has {theirs}")
-            self.chunks[chunk] = array("i", ours).tobytes()
+            if ours != array("i", theirs).tobytes() and chunk != MARK:
+                raise ValueError(f"chunk {chunk!r} encodes to {list(array('i', ours))}, the sentencepiece library has {theirs}")
+            self.chunks[chunk] = ours
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
