@@ -19,6 +19,9 @@ from marketlens.operators import (
     cleaning,
     customers,
     fulfilment,
+    levels,
+    migration,
+    places,
     quality,
     reviews,
     revenue,
@@ -155,6 +158,11 @@ def rfm_summary_best_high(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_summary(rfm_segments_best_high(spark, folder))
 
 
+def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return migration.rfm_segment_migration(t.orders, t.customers, t.payments)
+
+
 def repeat_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return customers.repeat_purchase_cohorts(t.orders, t.customers)
@@ -185,6 +193,11 @@ def approx_monthly_distinct_buyers(spark: SparkSession, folder: str) -> DataFram
     return sketches.approx_monthly_distinct_buyers(t.orders, t.customers)
 
 
+def depot_sites(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return places.depot_sites(t.orders, t.customers, t.geolocation)
+
+
 # Fulfilment ----------------------------------------------------------------
 
 def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,6 +205,16 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.delivery_times(t.orders, t.customers, t.items, t.sellers)
 
 
+def delivery_promise_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return places.delivery_promise_by_distance(t.orders, t.items, t.sellers, t.customers, t.geolocation)
+
+
+def revenue_break_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return levels.revenue_break_points(t.orders, t.items, t.products, t.translation)
+
+
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.delivery_performance(delivery_times(spark, folder))
 

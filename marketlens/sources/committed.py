@@ -86,7 +86,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def new_run_id() -> str:
     """Sortable id: UTC time to the millisecond, then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}-" + uuid.uuid4().hex[:8]
+    now = time.time()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}-" + uuid.uuid4().hex[:8]
 
 
 def write_version(df: DataFrame, table_folder: str, run_id: str | None = None,
