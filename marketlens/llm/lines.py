@@ -15,22 +15,22 @@ Of each group of linked lines the first occurrence stays, by document id and
 place.  Blank lines always stay.  Lines shorter than ``near_chars`` characters
 only match exact copies, because a few edits make them another line.
 
-The text of a line travels only if another line shares one of its keys.  A
-bitmap of fixed size, made from the shared keys, rules out most other lines
-where they are read; a join with the shared keys rules out the rest.
+Looking up every substring would move far more keys than lines.  So a first pass
+collects the keys that lines are listed under in a bitmap.  A second pass looks up each line's
+keys there, and only those that are found meet the lists.  In the end the texts of
+lines that share a key travel, and no others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +40,10 @@ from marketlens.session import checkpoint_root
 
 #: Words of the shortest lines that are near copies if one word differs.
 FIRST_WORDS = 6
-#: Bits of the map of shared keys (2 MB).
-MAP_BITS = 1 << 24
+#: Bits of the map of keys (16 MB).  When some hundred million lines fill it, more keys pass, and none is lost.
+MAP_BITS = 1 << 27
+#: Bits of the part of the map that one row holds.
+BLOCK_BITS = 1 << 15
 KEY_BITS = 44
 #: Characters of lines that are hashed, or sent on, at once.
 CHARS_AT_ONCE = 500_000
@@ -79,27 +81,51 @@ def key_places(size: int, max_edits: int | None) -> np.ndarray:
     return np.array(places, np.int64).reshape(-1, 4)
 
 
-def line_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each line, and a hash of every word, from running sums over all bytes."""
+    data = np.frombuffer("".join(f"{line} " for line in lines).encode("utf-8", "surrogatepass"), np.uint8)
+    counts = np.fromiter((line.count(" ") + 1 for line in lines), np.int64, len(lines))
+    ends = np.flatnonzero(data == 32)
+    powers, inverse = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + _FACTOR) * powers[:-1], out=sums[1:])
+    starts = np.concatenate([[0], ends + 1])[:-1]
+    return counts, _mixed((sums[ends] - sums[starts]) * inverse[starts]) >> np.uint64(32)
+
+
+def line_keys(lines: list[str], max_edits: int, only_listed: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(line's place in lines, key, listed)`` of every key of every line, by characters and by words.
 
     An edited character changes two words at most, when a space comes or goes.  So
     lines that may differ in twice ``max_edits`` words need no keys by characters.
     """
-    split = pc.split_pattern(pa.array(lines, pa.string()), " ")
-    counts = pc.list_value_length(split).to_numpy().astype(np.int64)
+    counts, words = _word_hashes(lines)
     # Word counts of near copies by characters differ by max_edits at most.
     few = np.flatnonzero(counts < (FIRST_WORDS << max(0, 2 * max_edits - 1)) + max_edits)
     short = [lines[i] for i in few]
     characters = np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), np.uint32)
-    row, key, listed = _keys(np.fromiter(map(len, short), np.int64, len(short)), characters, max_edits)
+    row, key, listed = _keys(np.fromiter(map(len, short), np.int64, len(short)), characters, max_edits, only_listed)
     by_characters = few[row], key, listed
-    words = split.flatten().dictionary_encode()
-    hashes = np.array([crc32(w) for w in words.dictionary.cast(pa.binary()).to_pylist()], np.uint32)
-    by_words = _keys(counts, hashes[words.indices.to_numpy()], None)
+    by_words = _keys(counts, words, None, only_listed)
     return tuple(np.concatenate(both) for both in zip(by_characters, by_words))
 
 
-def _keys(sizes: np.ndarray, units: np.ndarray, max_edits: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's factor and of its inverse, modulo 2**64."""
+    both = []
+    for factor in (_FACTOR, _INVERSE):
+        powers = np.full(n + 1, factor)
+        powers[0] = 1
+        both.append(np.cumprod(powers, out=powers))
+    return both[0], both[1]
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ h >> np.uint64(32)) * _FACTOR
+    return h ^ h >> np.uint64(29)
+
+
+def _keys(sizes: np.ndarray, units: np.ndarray, max_edits: int | None, only_listed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of lines that have ``sizes`` units each, characters or words; ``units`` has those of all lines.
 
     A key is a hash of a run of units and its seed.  Runs are hashed as
@@ -109,6 +135,8 @@ def _keys(sizes: np.ndarray, units: np.ndarray, max_edits: int | None) -> tuple[
     """
     distinct, own = np.unique(sizes, return_inverse=True)
     tables = [key_places(int(size), max_edits) for size in distinct]
+    if only_listed:
+        tables = [t[t[:, 3] == 1] for t in tables]
     counts = np.array([len(t) for t in tables], np.int64)
     per_line = counts[own]
     row = np.repeat(np.arange(len(sizes)), per_line)
@@ -116,17 +144,11 @@ def _keys(sizes: np.ndarray, units: np.ndarray, max_edits: int | None) -> tuple[
     start, end, seed, listed = np.concatenate([np.empty((0, 4), np.int64), *tables])[np.arange(len(row)) + skipped[row]].T
     begin = (np.cumsum(sizes) - sizes)[row]
 
-    units = units + _FACTOR
-    powers = np.full(len(units) + 1, _FACTOR)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
+    powers, inverse = _powers(len(units))
     sums = np.zeros(len(units) + 1, np.uint64)
-    np.cumsum(units * powers[:-1], out=sums[1:])
-    powers[1:] = _INVERSE
-    np.cumprod(powers, out=powers)
-    key = (sums[begin + end] - sums[begin + start]) * powers[begin + start] + seed.astype(np.uint64) * _SEED_FACTOR
-    key = (key ^ key >> np.uint64(32)) * _FACTOR
-    return row, ((key ^ key >> np.uint64(29)) >> np.uint64(64 - KEY_BITS)).astype(np.int64), listed.astype(bool)
+    np.cumsum((units + _FACTOR) * powers[:-1], out=sums[1:])
+    key = (sums[begin + end] - sums[begin + start]) * inverse[begin + start] + seed.astype(np.uint64) * _SEED_FACTOR
+    return row, (_mixed(key) >> np.uint64(64 - KEY_BITS)).astype(np.int64), listed.astype(bool)
 
 
 def _shared_start(a: str | list[str], b: str | list[str]) -> int:
@@ -140,13 +162,13 @@ def _shared_start(a: str | list[str], b: str | list[str]) -> int:
     return low
 
 
-def near_copies(a: str, b: str, max_edits: int) -> bool:
+def near_copies(a: str, b: str, max_edits: int, words: tuple[list[str], list[str]] | None = None) -> bool:
     """Whether at most ``max_edits`` characters, or as many words as :func:`word_edits` allows, part two lines."""
     if within_edits(a, b, max_edits):
         return True
-    a, b = a.split(" "), b.split(" ")
-    most = word_edits(min(len(a), len(b)))
-    return most > 0 and within_edits(a, b, most)
+    x, y = words or (a.split(" "), b.split(" "))
+    most = word_edits(min(len(x), len(y)))
+    return most > 0 and within_edits(x, y, most)
 
 
 def within_edits(a: str | list[str], b: str | list[str], max_edits: int) -> bool:
@@ -189,42 +211,84 @@ def _portions(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def _key_rows(near_chars: int, max_edits: int, wanted: np.ndarray | None):
-    """Rows of keys for lines; with ``wanted``, only keys in that bitmap, and with the line's text."""
+def _near_lines(batches: Iterator[pa.RecordBatch], near_chars: int) -> Iterator[pa.RecordBatch]:
+    """Lines of ``near_chars`` characters or more, without repeats in a batch, in portions of bounded length."""
+    for batch in batches:
+        first = np.sort(np.unique(batch.column(0).to_numpy(), return_index=True)[1])
+        once = batch.take(pa.array(first))
+        long = once.filter(pc.greater_equal(pc.utf8_length(once.column(1)), near_chars))
+        for first, last in _portions(pc.utf8_length(long.column(1)).to_numpy(), CHARS_AT_ONCE):
+            yield long.slice(first, last - first)
+
+
+def _listed_map(near_chars: int, max_edits: int):
+    """A function on Arrow batches of lines: the map of the keys that a task's lines are listed under, by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            long = batch.filter(pc.greater_equal(pc.utf8_length(batch.column(1)), near_chars))
-            for first, last in _portions(pc.utf8_length(long.column(1)).to_numpy(), CHARS_AT_ONCE):
-                ids, texts = (column.slice(first, last - first) for column in long.columns)
-                row, key, listed = line_keys(texts.to_pylist(), max_edits)
-                if wanted is None:
-                    # Half of a line's id is enough to see whether other lines share a key, and moves less.
-                    half = ids.to_numpy().astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(half[row]), pa.array(listed)],
-                                                     names=["bucket", "half_id", "listed"])
-                    continue
-                shared = np.flatnonzero(wanted[key % MAP_BITS >> 3] >> (key & 7) & 1)
-                row, key, listed = row[shared], key[shared], listed[shared]
-                for a, b in _portions(pc.utf8_length(texts).to_numpy()[row], CHARS_AT_ONCE):
-                    of = pa.array(row[a:b])
-                    yield pa.RecordBatch.from_arrays([pa.array(key[a:b]), ids.take(of), pa.array(listed[a:b]), texts.take(of)],
-                                                     names=["bucket", "line_id", "listed", "line"])
+        bits = np.zeros(MAP_BITS // 8, np.uint8)
+        for part in _near_lines(batches, near_chars):
+            key = np.unique(line_keys(part.column(1).to_pylist(), max_edits, only_listed=True)[1] % MAP_BITS)
+            np.bitwise_or.at(bits, key >> 3, (1 << (key & 7)).astype(np.uint8))
+        blocks = bits.reshape(-1, BLOCK_BITS // 8)
+        used = np.flatnonzero(blocks.any(axis=1))
+        for some in np.array_split(used, len(used) // 256 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array([blocks[i].tobytes() for i in some], pa.binary())], names=["block", "bits"])
 
     return run
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """Which remainders modulo MAP_BITS occur among ``bucket``; bits are gathered per block of the map."""
-    place = F.pmod(F.col("bucket"), F.lit(MAP_BITS)) + 1  # Spark counts bitmap values from 1
-    blocks = (keys.groupBy(F.bitmap_bucket_number(place).alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+def _found_keys(near_chars: int, max_edits: int, wanted: np.ndarray, texts: bool):
+    """A function on Arrow batches of lines: their keys that are in the map ``wanted``, if asked for with the text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _near_lines(batches, near_chars):
+            ids, lines = part.columns
+            row, key, listed = line_keys(lines.to_pylist(), max_edits)
+            found = np.flatnonzero(wanted[key % MAP_BITS >> 3] >> (key & 7) & 1)
+            row, key, listed = row[found], key[found], listed[found]
+            if not texts:
+                yield pa.RecordBatch.from_arrays([pa.array(key), ids.take(pa.array(row)), pa.array(listed)], names=["bucket", "short_id", "listed"])
+                continue
+            for a, b in _portions(pc.utf8_length(lines).to_numpy()[row], CHARS_AT_ONCE):
+                yield pa.RecordBatch.from_arrays([pa.array(key[a:b]), pa.array(listed[a:b]), lines.take(pa.array(row[a:b]))], names=["bucket", "listed", "line"])
+
+    return run
+
+
+def _bitmap(blocks: DataFrame) -> np.ndarray:
+    """The map whose ``(block, bits)`` may lie in several rows."""
     bitmap = np.zeros(MAP_BITS // 8, np.uint8)
-    for block, bits in blocks:
-        bitmap[4096 * (block - 1):4096 * block] = np.frombuffer(bytes(bits), np.uint8)
+    for block, bits in blocks.groupBy("block").agg(F.bitmap_or_agg("bits")).toLocalIterator():
+        bitmap[BLOCK_BITS // 8 * block:BLOCK_BITS // 8 * (block + 1)] = np.frombuffer(bytes(bits), np.uint8)
     return bitmap
 
 
+def group_links(lines: list[str], listed: list[int], max_edits: int) -> list[tuple[int, int]]:
+    """Links between places in ``lines`` that connect the near copies of ``listed`` ones.
+
+    Lines may share a passage and little else.  So words are counted in 64 bins
+    first: a word's edit moves two counts at most, and a character's three, so lines whose counts are
+    farther apart are no near copies.
+    """
+    words = [line.split(" ") for line in lines]
+    bins = np.array([np.bincount([hash(w) & 63 for w in some], minlength=64) for some in words], np.int32)
+    root, links = list(range(len(lines))), []
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for a in listed:
+        most = max(2 * word_edits(len(words[a])), 3 * max_edits)
+        for b in np.flatnonzero(np.abs(bins - bins[a]).sum(axis=1) <= most).tolist():
+            ra, rb = find(a), find(b)
+            if ra != rb and near_copies(lines[a], lines[b], max_edits, (words[a], words[b])):
+                root[max(ra, rb)] = min(ra, rb)
+                links.append((a, b))
+    return links
+
+
 def _linked(max_edits: int):
     """A function on Arrow batches of groups: links that connect each group's near copies."""
 
@@ -232,40 +296,52 @@ def _linked(max_edits: int):
         for batch in batches:
             src, dst = [], []
             for members in batch.column(0):
-                lines = {m["line_id"]: m["line"] for m in members.as_py()}
-                listed = {m["line_id"] for m in members.as_py() if m["listed"]}
-                root = {i: i for i in lines}
-
-                def find(i: int) -> int:
-                    while root[i] != i:
-                        root[i] = i = root[root[i]]
-                    return i
-
-                for a in listed:
-                    for b, line in lines.items():
-                        ra, rb = find(a), find(b)
-                        if ra != rb and near_copies(lines[a], line, max_edits):
-                            root[max(ra, rb)] = min(ra, rb)
-                            src.append(a)
-                            dst.append(b)
-            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
+                rows = list({m["line_id"]: m for m in sorted(members.as_py(), key=lambda m: m["listed"])}.values())
+                for a, b in group_links([m["line"] for m in rows], [i for i, m in enumerate(rows) if m["listed"]], max_edits):
+                    src.append(rows[a]["line_id"])
+                    dst.append(rows[b]["line_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], names=["src", "dst"])
 
     return run
 
 
 def near_line_links(lines: DataFrame, max_edits: int, near_chars: int) -> DataFrame:
-    """Links ``(src, dst)`` that connect near copies, from ``(line_id, line)`` with repeats."""
-    keys = lines.mapInArrow(_key_rows(near_chars, max_edits, None), "bucket long, half_id int, listed boolean")
-    shared = (keys.groupBy("bucket").agg(F.min("half_id").alias("a"), F.max("half_id").alias("b"),
-                                         F.max("listed").alias("listed"), F.count(F.lit(1)).alias("n"))
-              .where("a != b and listed").select("bucket", "n").checkpoint())
-    texts = lines.mapInArrow(_key_rows(near_chars, max_edits, _bitmap(shared)),
-                             "bucket long, line_id long, listed boolean, line string")
-    once = (texts.join(shared.select("bucket"), "bucket", "left_semi").groupBy("bucket", "line_id")
+    """Links ``(src, dst)`` between line ids that connect near copies, from ``line`` with repeats."""
+    named = lines.select(F.xxhash64("line").alias("short_id"), "line")
+    listed = _bitmap(named.mapInArrow(_listed_map(near_chars, max_edits), "block long, bits binary"))
+    keys = named.mapInArrow(_found_keys(near_chars, max_edits, listed, False), "bucket long, short_id long, listed boolean")
+    shared = _telling_buckets(keys).checkpoint()
+    place = F.pmod(F.col("bucket"), F.lit(MAP_BITS))
+    blocks = (shared.groupBy(F.floor(place / BLOCK_BITS).alias("block"))
+              .agg(F.bitmap_construct_agg(F.pmod(place, F.lit(BLOCK_BITS))).alias("bits")))
+    texts = named.mapInArrow(_found_keys(near_chars, max_edits, _bitmap(blocks), True), "bucket long, listed boolean, line string")
+    once = (texts.join(shared.select("bucket"), "bucket", "left_semi").groupBy("bucket", line_id().alias("line_id"))
             .agg(F.max("listed").alias("listed"), F.first("line").alias("line")))
-    groups = (part_pairs(once, shared, "bucket", "line_id", 300).groupBy("bucket", "_low", "_high")
+    groups = (part_pairs(once, shared, "bucket", "line_id").groupBy("bucket", "_low", "_high")
               .agg(F.collect_list(F.struct("line_id", "listed", "line")).alias("members")).select("members"))
-    return groups.mapInArrow(_linked(max_edits), "src long, dst long")
+    return groups.mapInArrow(_linked(max_edits), "src binary, dst binary")
+
+
+def _telling_buckets(keys: DataFrame) -> DataFrame:
+    """``(bucket, n)`` of the buckets in which ``n`` lines, one of them listed, may be near copies.
+
+    Near copies share most of their keys.  Of buckets with the same lines, listed
+    alike, one is enough; 128 bits stand for the lines of a bucket.
+    """
+    once = keys.repartition("bucket").groupBy("bucket", "short_id").agg(F.max("listed").alias("listed"))
+    # Two lines are compared whichever of them is listed.
+    member = lambda salt: F.xxhash64(F.lit(salt), "short_id", "listed")
+    found = (once.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("listed").alias("listed"), F.min("short_id").alias("low"), F.max("short_id").alias("high"),
+                                        F.bit_xor(member(1)).alias("a"), F.bit_xor(member(2)).alias("b"))
+             .where("n > 1 and listed"))
+    pair = F.col("n") == 2
+    return (found.groupBy("n", F.when(pair, F.col("low")).otherwise(F.col("a")).alias("a"), F.when(pair, F.col("high")).otherwise(F.col("b")).alias("b"))
+            .agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
+
+
+def line_id() -> Column:
+    """128 bits that stand for a line."""
+    return F.unhex(F.md5(F.col("line").cast("binary")))
 
 
 @F.pandas_udf(T.StringType())
@@ -291,10 +367,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, near_chars: int = 4
     checkpoint_root(docs.sparkSession)
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .where(F.trim(F.lit(" \t\r"), F.col("line")) != ""))
-    named = lines.withColumn("line_id", F.xxhash64("line"))
-    first = named.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    links = near_line_links(named.select("line_id", "line"), max_edits, near_chars)
+             .where(F.trim("line", F.lit(" \t\r")) != ""))
+    first = lines.groupBy(line_id().alias("line_id")).agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    links = near_line_links(lines.select("line"), max_edits, near_chars)
     roots = connected_components(links).withColumnRenamed("node", "line_id")
     classes = join_roots(first, roots)
     kept = classes.groupBy("doc_id").agg(F.collect_list("place").alias("_kept"))

@@ -237,22 +237,24 @@ def _repairs(rules: list[tuple[str, str]]):
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The messages of each repaired conversation: their line, the place that their text comes from, and a new role if any."""
-    names = ["conv_id", "line", "place", "new_role"]
     for batch in batches:
-        for i in range(batch.num_rows):
-            letters, audit = batch.column("letters")[i].as_py(), batch.column("audit")[i].as_py()
-            source = (place for b in batch.column("blocks")[i].as_py() for place in range(b["start"], b["start"] + b["n"]))
-            places, roles, row, role = [], [], iter(letters), "user"
+        of, lines, places, roles = [], [], [], []
+        for i, (letters, audit, blocks) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("letters", "audit", "blocks")))):
+            source = (place for b in blocks for place in range(b["start"], b["start"] + b["n"]))
+            row, role, line = iter(letters), "user", 0
             for edit in audit:
                 letter, place = (None, None) if edit == "I" else (next(row), next(source))
                 if edit == "D":
                     continue
+                of.append(i)
+                lines.append(line)
                 places.append(place)
                 roles.append(None if edit == "K" else role)
+                line += 1
                 if edit != "K" or letter not in "sS":
                     role = "assistant" if role == "user" else "user"
-            conv = batch.column("conv_id").slice(i, 1).take(pa.array([0] * len(places), pa.int32()))
-            yield pa.RecordBatch.from_arrays([conv, pa.array(range(len(places)), pa.int64()), pa.array(places, pa.int64()), pa.array(roles, pa.string())], names=names)
+        yield pa.RecordBatch.from_arrays([batch.column("conv_id").take(pa.array(of, pa.int64())), pa.array(lines, pa.int64()),
+                                          pa.array(places, pa.int64()), pa.array(roles, pa.string())], names=["conv_id", "line", "place", "new_role"])
 
 
 def repair(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -280,6 +282,7 @@ def repair(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = solved.select("conv_id", "letters", "audit", "blocks").mapInArrow(
         _lines, f"conv_id {dict(messages.dtypes)['conv_id']}, line long, place long, new_role string")
     texts = messages.groupBy(message_key().alias("message")).agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
-    kept = (lines.join(ordered.select("place", "message", "role"), "place", "left").join(texts, "message", "left")
-            .select("conv_id", "line", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text")))
-    return report, kept
+    kept = (lines.where("place is not null").join(ordered.select("place", "message", "role"), "place").join(texts, "message")
+            .select("conv_id", "line", F.coalesce("new_role", "role").alias("role"), "text"))
+    inserted = lines.where("place is null").select("conv_id", "line", F.col("new_role").alias("role"), F.lit("").alias("text"))
+    return report, kept.unionByName(inserted)
