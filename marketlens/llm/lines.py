@@ -23,6 +23,7 @@ lines that share a key travel, and no others.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -237,10 +238,11 @@ def _listed_map(near_chars: int, max_edits: int):
     return run
 
 
-def _found_keys(near_chars: int, max_edits: int, wanted: np.ndarray, texts: bool):
-    """A function on Arrow batches of lines: their keys that are in the map ``wanted``, if asked for with the text."""
+def _found_keys(near_chars: int, max_edits: int, packed: bytes, texts: bool):
+    """A function on Arrow batches of lines: their keys that are in the map ``packed``, if asked for with the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.frombuffer(zlib.decompress(packed), np.uint8)
         for part in _near_lines(batches, near_chars):
             ids, lines = part.columns
             row, key, listed = line_keys(lines.to_pylist(), max_edits)
@@ -255,12 +257,12 @@ def _found_keys(near_chars: int, max_edits: int, wanted: np.ndarray, texts: bool
     return run
 
 
-def _bitmap(blocks: DataFrame) -> np.ndarray:
-    """The map whose ``(block, bits)`` may lie in several rows."""
+def _bitmap(blocks: DataFrame) -> bytes:
+    """The map whose ``(block, bits)`` may lie in several rows, compressed, as most of it is empty."""
     bitmap = np.zeros(MAP_BITS // 8, np.uint8)
     for block, bits in blocks.groupBy("block").agg(F.bitmap_or_agg("bits")).toLocalIterator():
         bitmap[BLOCK_BITS // 8 * block:BLOCK_BITS // 8 * (block + 1)] = np.frombuffer(bytes(bits), np.uint8)
-    return bitmap
+    return zlib.compress(bitmap.tobytes(), 1)
 
 
 def group_links(lines: list[str], listed: list[int], max_edits: int) -> list[tuple[int, int]]:
