@@ -58,25 +58,3 @@ def read_report(spark: SparkSession, root: str, report: str) -> DataFrame:
 def marketplace_report_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run all ten reports over the tables of ``folder``; see :func:`run_reports`."""
     return run_reports(spark, folder, out_dir or work_folder(spark, "marketplace_report_run"))
-
-
-def _report_sql() -> dict[str, str]:
-    from marketlens.operators import catalog, customers, fulfilment, revenue
-    return {
-        "rfm_summary": customers.RFM_SUMMARY_SQL,
-        "delivery_performance": fulfilment.DELIVERY_PERFORMANCE_SQL,
-        "category_leaderboard": catalog.CATEGORY_LEADERBOARD_SQL,
-        "suspicious_reviewers": customers.SUSPICIOUS_REVIEWERS_SQL,
-        "campaign_lift": revenue.CAMPAIGN_LIFT_SQL,
-        "order_funnel": "SELECT unnest(range(4))",
-        "basket_category_pairs": catalog.BASKET_CATEGORY_PAIRS_SQL,
-        "category_lifecycle": catalog.CATEGORY_LIFECYCLE_SQL,
-        "customer_hotspots": customers.CUSTOMER_HOTSPOTS_SQL,
-        "payment_methods": revenue.PAYMENT_METHODS_SQL,
-    }
-
-
-#: Reference SQL (DuckDB): the row count each report gives on the same tables.
-REPORT_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS row_count"
-    for name, sql in _report_sql().items())

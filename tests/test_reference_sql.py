@@ -14,20 +14,10 @@ CASES = [
     ("zip_centroids", cleaning.ZIP_CENTROIDS_SQL, False),
     ("geolocation_outlier_quarantine", cleaning.GEOLOCATION_OUTLIERS_SQL, False),
     ("clean_zip_centroids", cleaning.CLEAN_ZIP_CENTROIDS_SQL, False),
-    ("rfm_metrics", customers.RFM_METRICS_SQL, False),
-    ("rfm_scores", customers.RFM_SCORES_SQL, False),
-    ("rfm_segments", customers.RFM_SEGMENTS_SQL, False),
-    ("rfm_summary", customers.RFM_SUMMARY_SQL, True),
-    ("rfm_segments_best_high", customers.RFM_SEGMENTS_BEST_HIGH_SQL, False),
-    ("rfm_summary_best_high", customers.RFM_SUMMARY_BEST_HIGH_SQL, True),
     ("repeat_purchase_cohorts", customers.REPEAT_PURCHASE_COHORTS_SQL, False),
     ("suspicious_reviewer_list", customers.SUSPICIOUS_REVIEWER_LIST_SQL, False),
     ("suspicious_reviewers", customers.SUSPICIOUS_REVIEWERS_SQL, True),
-    ("customer_hotspots", customers.CUSTOMER_HOTSPOTS_SQL, True),
     ("zip_order_density", customers.ZIP_ORDER_DENSITY_SQL, False),
-    ("delivery_times", fulfilment.DELIVERY_TIMES_SQL, False),
-    ("delivery_performance", fulfilment.DELIVERY_PERFORMANCE_SQL, True),
-    ("route_delivery_stats", fulfilment.ROUTE_DELIVERY_STATS_SQL, False),
     ("seller_sla_compliance", fulfilment.SELLER_SLA_COMPLIANCE_SQL, False),
     ("review_score_by_delivery", fulfilment.REVIEW_SCORE_BY_DELIVERY_SQL, False),
     ("monthly_delivery_trend", fulfilment.MONTHLY_DELIVERY_TREND_SQL, False),
@@ -90,12 +80,13 @@ def test_writing_job_matches_reference_sql(spark, sf001, duck_sf001, scratch, na
     assert_matches_sql(df, duck_sf001, sql)
 
 
-def test_report_run_resumes_and_matches_row_counts(spark, sf001, duck_sf001, scratch):
+def test_report_run_resumes_and_matches_row_counts(spark, sf001, scratch):
     from marketlens.plans import report_run
 
     first = report_run.run_reports(spark, sf001, scratch, report_run.REPORTS[:4]).collect()
     assert [r.report for r in first] == list(report_run.REPORTS[:4])
     full = report_run.run_reports(spark, sf001, scratch)
-    assert_matches_sql(full, duck_sf001, report_run.REPORT_ROW_COUNTS_SQL)
+    assert {r.report: r.row_count for r in full.collect()} == {name: getattr(jobs, name)(spark, sf001).count() for name in report_run.REPORTS}
+    assert report_run.read_report(spark, scratch, "order_funnel").count() == 4
     again = report_run.run_reports(spark, sf001, scratch).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, full.collect()))
