@@ -18,7 +18,9 @@ from marketlens.operators import (
     catalog,
     cleaning,
     customers,
+    expected_revenue,
     fulfilment,
+    journeys,
     levels,
     migration,
     places,
@@ -168,6 +170,11 @@ def repeat_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_purchase_cohorts(t.orders, t.customers)
 
 
+def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return journeys.time_to_second_order(t.orders, t.customers)
+
+
 def suspicious_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return customers.suspicious_reviewers(t.orders, t.customers, t.reviews)
@@ -288,6 +295,11 @@ def campaign_roi(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.campaign_roi(month_over_month(spark, folder))
 
 
+def campaign_lift_expected(spark: SparkSession, folder: str, month: str = "2017-11") -> DataFrame:
+    t = Tables(spark, folder)
+    return expected_revenue.campaign_lift_expected(t.orders, t.payments, month)
+
+
 def payment_methods(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return revenue.payment_methods(t.orders, t.payments)
@@ -378,6 +390,11 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.category_demand_forecast(t.orders, t.items, t.products, t.translation)
 
 
+def category_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return journeys.category_sequences(t.orders, t.customers, t.items, t.products, t.translation)
+
+
 def product_bundle_components(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return bundles.product_bundle_components(t.orders, t.items)
