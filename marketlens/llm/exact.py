@@ -8,17 +8,23 @@ are one row.  Its digests then pass the filters: what a filter rules out is new,
 and only the rest joins the snapshot's rows.
 
 At the end every document of a group is compared byte by byte with the one that
-stays.  Copies of a very common text are dealt over many tasks for that.
+stays.  Copies of a very common text are dealt over many tasks for that.  Texts
+that have no copy never leave the task that reads them, but for a few that a map
+of the groups' digests can't tell apart.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.skew import join_per_key
+from marketlens.llm.lines import BLOCK_BITS, MAP_BITS, key_map
 from marketlens.session import checkpoint_root
 
 #: Digests that one filter holds on average, and the least number of filters.
@@ -127,6 +133,29 @@ def screen(batch: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
             .applyInPandas(check, f"digest string, keep_id {types['keep_id']}, copies long, maybe_known boolean"))
 
 
+def _map_place() -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(MAP_BITS))
+
+
+def _perhaps_in(groups: DataFrame):
+    """A column function of a digest's place in the map: false only if ``groups`` surely lacks the digest.
+
+    The map has a fixed size.  When very many groups fill it, more texts pass.
+    """
+    blocks = (groups.groupBy(F.floor(_map_place() / BLOCK_BITS).alias("block"))
+              .agg(F.bitmap_construct_agg(F.pmod(_map_place(), F.lit(BLOCK_BITS))).alias("bits")))
+    packed = key_map(blocks)
+
+    @F.pandas_udf("boolean")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+        for places in batches:
+            place = places.to_numpy()
+            yield pd.Series((bits[place >> 3] >> (place & 7) & 1).astype(bool))
+
+    return found
+
+
 def deduplicate(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
 
@@ -151,7 +180,7 @@ def deduplicate(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     lone = join_per_key(digests, groups, "digest", "doc_id", "left").where("copies is null").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), F.col("digest").alias("text_sha256"))
-    rows = docs.select("doc_id", "text", text_digest(F.col("text")).alias("digest"))
+    rows = docs.select("doc_id", "text", text_digest(F.col("text")).alias("digest")).where(_perhaps_in(groups)(_map_place()))
     return lone.unionByName(_compared(join_per_key(rows, groups, "digest", "doc_id")))
 
 

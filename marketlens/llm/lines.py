@@ -257,7 +257,7 @@ def _found_keys(near_chars: int, max_edits: int, packed: bytes, texts: bool):
     return run
 
 
-def _bitmap(blocks: DataFrame) -> bytes:
+def key_map(blocks: DataFrame) -> bytes:
     """The map whose ``(block, bits)`` may lie in several rows, compressed, as most of it is empty."""
     bitmap = np.zeros(MAP_BITS // 8, np.uint8)
     for block, bits in blocks.groupBy("block").agg(F.bitmap_or_agg("bits")).toLocalIterator():
@@ -310,13 +310,13 @@ def _linked(max_edits: int):
 def near_line_links(lines: DataFrame, max_edits: int, near_chars: int) -> DataFrame:
     """Links ``(src, dst)`` between line ids that connect near copies, from ``line`` with repeats."""
     named = lines.select(F.xxhash64("line").alias("short_id"), "line")
-    listed = _bitmap(named.mapInArrow(_listed_map(near_chars, max_edits), "block long, bits binary"))
+    listed = key_map(named.mapInArrow(_listed_map(near_chars, max_edits), "block long, bits binary"))
     keys = named.mapInArrow(_found_keys(near_chars, max_edits, listed, False), "bucket long, short_id long, listed boolean")
     shared = _telling_buckets(keys).checkpoint()
     place = F.pmod(F.col("bucket"), F.lit(MAP_BITS))
     blocks = (shared.groupBy(F.floor(place / BLOCK_BITS).alias("block"))
               .agg(F.bitmap_construct_agg(F.pmod(place, F.lit(BLOCK_BITS))).alias("bits")))
-    texts = named.mapInArrow(_found_keys(near_chars, max_edits, _bitmap(blocks), True), "bucket long, listed boolean, line string")
+    texts = named.mapInArrow(_found_keys(near_chars, max_edits, key_map(blocks), True), "bucket long, listed boolean, line string")
     once = (texts.join(shared.select("bucket"), "bucket", "left_semi").groupBy("bucket", line_id().alias("line_id"))
             .agg(F.max("listed").alias("listed"), F.first("line").alias("line")))
     groups = (part_pairs(once, shared, "bucket", "line_id").groupBy("bucket", "_low", "_high")
