@@ -28,12 +28,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.llm.buckets import part_pairs
 from marketlens.operators.components import connected_components
@@ -346,25 +344,13 @@ def line_id() -> Column:
     return F.unhex(F.md5(F.col("line").cast("binary")))
 
 
-@F.pandas_udf(T.StringType())
-def _keep_lines(texts: pd.Series, kept: pd.Series) -> pd.Series:
-    """Texts with their blank lines and the lines at the places ``kept``."""
-
-    def cut(text: str | None, places) -> str | None:
-        if text is None:
-            return None
-        stay = set() if places is None else set(places)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i in stay or not line.strip(" \t\r"))
-
-    return pd.Series([cut(t, k) for t, k in zip(texts, kept)], dtype=object)
-
-
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, near_chars: int = 40) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and ``lines_dropped``.
 
     Every row stays, with an empty text if all of its lines occur earlier.  A
     null text stays null, and rows with a null ``doc_id`` keep their texts.  Rows
     that repeat a ``doc_id`` are one document: they keep the same lines.
+    Other columns stay, but for any named ``_kept``, ``_lines`` or ``_stay``.
     """
     checkpoint_root(docs.sparkSession)
     lines = (docs.where("doc_id is not null and text is not null")
@@ -373,18 +359,19 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, near_chars: int = 4
     first = lines.groupBy(line_id().alias("line_id")).agg(F.min(F.struct("doc_id", "place")).alias("first"))
     links = near_line_links(lines.select("line"), max_edits, near_chars)
     roots = connected_components(links).withColumnRenamed("node", "line_id")
-    classes = join_roots(first, roots)
-    kept = classes.groupBy("doc_id").agg(F.collect_list("place").alias("_kept"))
-    text = F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(_keep_lines("text", "_kept"))
-    count = lambda t: F.coalesce(F.size(F.split(t, "\n")), F.lit(0))
-    cut = docs.drop("_kept", "lines_dropped").join(kept, "doc_id", "left").withColumn("_cut", text)
-    lines_left = F.when((F.col("_cut") == "") & (F.col("text") != ""), 0).otherwise(count(F.col("_cut")))
-    return (cut.withColumn("lines_dropped", (count(F.col("text")) - lines_left).cast("long"))
-            .withColumn("text", F.col("_cut")).drop("_cut", "_kept"))
-
-
-def join_roots(first: DataFrame, roots: DataFrame) -> DataFrame:
-    """The first occurrence of each class of lines: ``(doc_id, place)``."""
-    lone = first.join(roots, "line_id", "left_anti").select("first")
-    grouped = first.join(roots, "line_id").groupBy("root").agg(F.min("first").alias("first")).select("first")
-    return lone.unionByName(grouped).select("first.doc_id", "first.place")
+    cut = docs.drop("_kept", "lines_dropped").join(kept_places(first, roots), "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
+    blank = F.transform("_lines", lambda line, i: F.when(F.trim(line, F.lit(" \t\r")) == "", i))
+    places = F.array_union(F.coalesce("_kept", F.array().cast("array<int>")), blank)
+    stay = F.array_sort(F.filter(places, lambda i: i < F.size("_lines")))
+    cut = cut.withColumn("_stay", F.when(F.col("doc_id").isNotNull(), stay))
+    dropped = F.when(F.col("_stay").isNull(), 0).otherwise(F.size("_lines") - F.size("_stay"))
+    left = F.array_join(F.transform("_stay", lambda i: F.get("_lines", i)), "\n")
+    return (cut.withColumn("lines_dropped", dropped.cast("long"))
+            .withColumn("text", F.when(F.col("lines_dropped") > 0, left).otherwise(F.col("text")))
+            .drop("_kept", "_lines", "_stay"))
+
+
+def kept_places(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(doc_id, _kept)``: the places of the lines that come first in their class, from each distinct line's first occurrence."""
+    classes = first.join(roots, "line_id", "left").groupBy(F.coalesce("root", "line_id")).agg(F.min("first").alias("first"))
+    return classes.groupBy("first.doc_id").agg(F.collect_list("first.place").alias("_kept"))
