@@ -12,7 +12,6 @@ success changes nothing.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +42,7 @@ def run_reports(spark: SparkSession, folder: str, root: str,
         if not committed.exists(spark, manifest):
             version = committed.write_version(getattr(jobs, report)(spark, folder), f"{root}/{report}")
             rows = spark.read.parquet(version).count()
-            draft = f"{manifest}.{uuid.uuid4().hex[:8]}"
-            committed.write_text(spark, draft, json.dumps({"report": report, "version": version, "row_count": rows}))
-            committed.rename(spark, draft, manifest)
+            committed.publish_text(spark, manifest, json.dumps({"report": report, "version": version, "row_count": rows}))
         finished.append((report, json.loads(committed.read_text(spark, manifest))["row_count"]))
     return spark.createDataFrame(finished, "report string, row_count bigint")
 

@@ -68,6 +68,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole under ``path``, or leave the one that is there."""
+    draft = f"{path}.{uuid.uuid4().hex[:8]}"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources import committed
+from marketlens.sources import committed, deliveries
 from marketlens.sources.schemas import SCHEMAS
 
 
@@ -46,12 +46,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a table folder with its declared schema.
 
     The folder holds ``<table>.parquet``, or, after an ingest, versions of
-    ``<table>`` of which the newest complete one counts.
+    ``<table>`` of which the newest complete one counts, or the rows of all
+    deliveries (see :mod:`marketlens.sources.deliveries`).
     """
     path = table_path(folder, name)
-    if not committed.exists(spark, path):
-        path = committed.latest_version(spark, f"{folder.rstrip('/')}/{name}") or path
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if committed.exists(spark, path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    folder = folder.rstrip("/")
+    delivered = deliveries.state(spark, folder)
+    paths = delivered["paths"].get(name) if delivered else None
+    return spark.read.schema(SCHEMAS[name]).parquet(*(paths or [committed.latest_version(spark, f"{folder}/{name}") or path]))
 
 
 class Tables:
