@@ -157,6 +157,15 @@ def test_copied_comments_are_all_found(spark):
     assert copied_texts.copied_review_texts(df.limit(0)).count() == 0
 
 
+def test_comments_in_few_words_hardly_meet(spark):
+    # Made-up comments for the test: every sequence of three words is in many of them, though none is a copy.
+    random.seed(7)
+    texts = [" ".join(random.choices("abcdefghijklmnop", k=22)) for _ in range(2000)]
+    classes = spark.createDataFrame(list(enumerate(texts)), "class int, text string")
+    meetings = [r["count"] for r in copied_texts._neighbour_keys(classes, 0.8).groupBy("key").count().collect()]
+    assert sum(n * (n - 1) // 2 for n in meetings) < len(texts)
+
+
 def test_orders_stall_once_whatever_the_order_of_arrival(spark, scratch):
     # Made-up order events for the test; times are hours from the start.
     at = lambda hours: dt.datetime(2018, 3, 1) + dt.timedelta(hours=hours)
