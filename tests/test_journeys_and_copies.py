@@ -184,3 +184,20 @@ def test_orders_stall_once_whatever_the_order_of_arrival(spark, scratch):
     row = lambda name, approved: (name, at(approved), at(limits[name]))
     assert alerts[2] == alerts[-1] == {row("never", 2), row("late", 2), row("expired", 28)}
     assert spark.read.parquet(f"{scratch}/alerts").count() == 3
+
+
+def test_many_orders_are_watched_in_few_groups(spark, scratch):
+    # Made-up orders for the test; every third is handed over in time.
+    start, n = dt.datetime(2018, 3, 1), 3 * stalled.GROUPS
+    orders = spark.range(n).selectExpr("id", "string(id) AS order_id")
+    items = orders.selectExpr("order_id", "timestamp_ntz'2018-03-02' + make_dt_interval(0, 0, 0, id) AS shipping_limit_date")
+    events = orders.selectExpr("order_id", f"'{stalled.APPROVED}' AS event", "timestamp_ntz'2018-03-01' AS at").unionByName(
+        orders.where("id % 3 = 0").selectExpr("order_id", f"'{stalled.HANDED_OVER}' AS event", "timestamp_ntz'2018-03-01 12:00:00' AS at"))
+    events.write.parquet(f"{scratch}/events/0")
+    query = stalled.stalled_orders(spark, f"{scratch}/events/*", items, f"{scratch}/alerts", f"{scratch}/checkpoint")
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= stalled.GROUPS
+    clock = spark.createDataFrame([("0", stalled.HANDED_OVER, start + dt.timedelta(days=9))], stalled.EVENTS_SCHEMA)
+    clock.write.parquet(f"{scratch}/events/1")
+    stalled.stalled_orders(spark, f"{scratch}/events/*", items, f"{scratch}/alerts", f"{scratch}/checkpoint")
+    alerts = [int(r.order_id) for r in spark.read.parquet(f"{scratch}/alerts").collect()]
+    assert sorted(alerts) == [i for i in range(n) if i % 3]
