@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.catalog import attach_categories
+from marketlens.operators.customers import attach_buyers
 from marketlens.plans import jobs
 from marketlens.plans.report_run import REPORTS
 from marketlens.sources import committed, deliveries
+from marketlens.sources.tables import Tables
 
 #: Decimal places to which fractions must agree for two rows to be the same.
 PLACES = 6
@@ -32,6 +38,24 @@ def changed_rows(before: DataFrame | None, after: DataFrame) -> DataFrame:
                     total(F.greatest(-F.col("_more"), F.lit(0))).alias("rows_removed"))
 
 
+@contextmanager
+def tables_by_order(spark: SparkSession, folder: str) -> Iterator[Tables]:
+    """The tables of ``folder``, with orders, their lines and payments kept on the executors' disks, dealt out by order.
+
+    Most reports join these.  Rows of an order lie in the same partition of each, so
+    no report has to move them again.  Orders bring their customers along, and lines their categories.
+    """
+    t, partitions = Tables(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = {"shop_orders": attach_buyers(t.orders, t.customers), "order_items": attach_categories(t.items, t.products, t.translation),
+            "order_payments": t.payments}
+    kept = {name: table.repartition(partitions, "order_id").persist(StorageLevel.DISK_ONLY) for name, table in rows.items()}
+    try:
+        yield Tables(spark, t, kept)
+    finally:
+        for table in kept.values():
+            table.unpersist()
+
+
 def add_delivery(spark: SparkSession, root: str, delivery: str, rows: dict[str, DataFrame],
                  reports: tuple[str, ...] = REPORTS) -> DataFrame:
     """Add ``rows``, by table, to ``<root>/tables`` and renew ``<root>/reports``; a row per report tells what changed.
@@ -49,10 +73,11 @@ def add_delivery(spark: SparkSession, root: str, delivery: str, rows: dict[str,
         last = deliveries.state(spark, tables)
         before = last["notes"] if last["deliveries"][-1] == delivery else stored
         parts = []
-        for report in reports:
-            path = committed.write_version(getattr(jobs, report)(spark, tables), f"{root}/reports/{report}")
-            old = before.get(report) and spark.read.parquet(before[report])
-            parts.append(changed_rows(old, spark.read.parquet(path)).select(F.lit(report).alias("report"), "*"))
+        with tables_by_order(spark, tables) as current:
+            for report in reports:
+                path = committed.write_version(getattr(jobs, report)(spark, current), f"{root}/reports/{report}")
+                old = before.get(report) and spark.read.parquet(before[report])
+                parts.append(changed_rows(old, spark.read.parquet(path)).select(F.lit(report).alias("report"), "*"))
         changes = [tuple(r) for r in reduce(DataFrame.unionByName, parts).collect()]
         committed.publish_text(spark, record, json.dumps(changes))
     rows_of = [(delivery, *change) for change in json.loads(committed.read_text(spark, record))]

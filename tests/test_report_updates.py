@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import catalog, customers
 from marketlens.plans import jobs, report_updates
 from marketlens.sources import committed
 from marketlens.sources.schemas import TABLE_NAMES
@@ -45,6 +48,43 @@ def test_repeated_and_stopped_deliveries_change_nothing_twice(spark, sf001, scra
         assert_rows_match(stored(spark, scratch, new.report), [tuple(r) for r in getattr(jobs, new.report)(spark, sf001).collect()])
 
 
+@pytest.mark.parametrize("report", ["campaign_lift", "payment_methods", "customer_hotspots", "basket_category_pairs"])
+def test_reports_do_not_move_orders_that_lie_together(spark, sf001, report):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+
+    def moves(rows):
+        rows.collect()  # the final plan is known after running it
+        plan = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+        return re.findall(r"hashpartitioning\(order_id#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+
+    try:
+        assert moves(getattr(jobs, report)(spark, sf001))
+        with report_updates.tables_by_order(spark, sf001) as tables:
+            assert not moves(getattr(jobs, report)(spark, tables))
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_attached_rows_equal_joined_ones(spark):
+    orders = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o2", "c2"), ("o3", "gone"), ("o4", None)], "order_id string, customer_id string")
+    buyers = spark.createDataFrame([("c1", "u1", "01", "SP"), ("c2", "u2", "02", "RJ"), ("c2", "u3", "03", None)],
+                                   "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_state string")
+    found = [customers.join_buyers(o.select("order_id", customers.buyer_key(o)), buyers, "customer_unique_id", "customer_state")
+             .select("order_id", "customer_unique_id", "customer_state") for o in (orders, customers.attach_buyers(orders, buyers))]
+    assert found[0].count() == 5
+    assert_rows_match(*[[tuple(r) for r in rows.collect()] for rows in found])
+
+    items = spark.createDataFrame([("o1", "p1"), ("o1", "p1"), ("o2", "p2"), ("o3", "p3"), ("o4", None)], "order_id string, product_id string")
+    products = spark.createDataFrame([("p1", "a"), ("p1", "b"), ("p2", None), ("p3", "b")], "product_id string, product_category_name string")
+    names = spark.createDataFrame([("a", "A"), ("b", "B")], "product_category_name string, product_category_name_english string")
+    found = [catalog.join_categories(i.select("order_id", *catalog.product_key(i)), products, names).select("order_id", "product_id", "category")
+             for i in (items, catalog.attach_categories(items, products, names))]
+    assert found[0].count() == 5
+    assert_rows_match(*[[tuple(r) for r in rows.collect()] for rows in found])
+
+
 def test_changed_rows_count_repeats_nulls_and_rounding(spark):
     frame = lambda rows: spark.createDataFrame(rows, "name string, x double")
     before = frame([("a", 1.0), ("a", 1.0), (None, None), ("b", 0.1 + 0.2), ("c", 2.0)])
