@@ -258,7 +258,7 @@ def _found_keys(near_chars: int, max_edits: int, packed: bytes, texts: bool):
 def key_map(blocks: DataFrame) -> bytes:
     """The map whose ``(block, bits)`` may lie in several rows, compressed, as most of it is empty."""
     bitmap = np.zeros(MAP_BITS // 8, np.uint8)
-    for block, bits in blocks.groupBy("block").agg(F.bitmap_or_agg("bits")).toLocalIterator():
+    for block, bits in blocks.groupBy("block").agg(F.bitmap_or_agg("bits")).collect():
         bitmap[BLOCK_BITS // 8 * block:BLOCK_BITS // 8 * (block + 1)] = np.frombuffer(bytes(bits), np.uint8)
     return zlib.compress(bitmap.tobytes(), 1)
 

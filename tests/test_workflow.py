@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,25 @@ def test_components_of_many_small_graphs_match_union_find(spark):
     assert sorted(found) == sorted((x, find(x)) for x in root)
 
 
+def shuffled_mb(spark) -> float:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(f.stat().st_size for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")) / 1e6
+
+
+def test_components_of_many_pairs_shuffle_little_more_than_their_edges(spark):
+    name = lambda n: F.md5(n.cast("string"))
+    edges = spark.range(20_000).select(name(F.col("id")).alias("src"), name(-F.col("id") - 1).alias("dst"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual, before = spark.conf.get(setting), shuffled_mb(spark)
+    spark.conf.set(setting, "-1")
+    try:
+        found = connected_components(edges)
+    finally:
+        spark.conf.set(setting, usual)
+    assert shuffled_mb(spark) - before < 25
+    assert found.count() == 40_000 and found.groupBy("root").count().where("count != 2").count() == 0
+
+
 def test_sampled_scores_stay_near_the_exact_ones(spark, sf001):
     metrics = jobs.rfm_metrics(spark, sf001)
     exact = {r.customer_unique_id: r for r in customers.rfm_scores(metrics).collect()}
