@@ -6,12 +6,14 @@ import datetime as dt
 import itertools
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import levels, places
+from marketlens.operators import levels, migration, places
+from marketlens.operators.customers import DEFAULT_SEGMENT, SEGMENT_RULES
 from marketlens.plans import jobs
 from marketlens.sources import committed, merging
 
@@ -88,6 +90,71 @@ def test_migration_equals_scoring_each_month_alone(spark, tables):
     assert {tuple(r[:3]): r.customers for r in jobs.rfm_segment_migration(spark, folder).collect()} == expected
 
 
+ORDERS = "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz"
+
+
+def small_shop(spark, persons, seed=5):
+    """Random orders with a person without id, a customer listed twice, missing amounts and purchase times, and a month without sales."""
+    rng = np.random.default_rng(seed)
+    orders, payments = [], []
+    for i in range(4 * persons):
+        month = int(rng.choice([1, 2, 4, 5]))
+        bought = None if i % 17 == 3 else dt.datetime(2018, month, int(rng.integers(1, 28)), int(rng.integers(24)))
+        orders.append((f"o{i}", f"c{rng.integers(persons)}", "delivered" if i % 11 else "shipped", bought, None))
+        payments += [(f"o{i}", None if i % 7 == 1 else Decimal(int(rng.integers(0, 9))))] * int(rng.integers(0, 3))
+    customers = [(f"c{i}", f"p{i // 2}" if i else None) for i in range(persons)] + [("c3", "p1")]
+    return orders, customers, payments
+
+
+def migration_of(spark, orders, customers, payments):
+    return migration.rfm_segment_migration(spark.createDataFrame(orders, ORDERS), spark.createDataFrame(customers, "customer_id string, customer_unique_id string"),
+                                           spark.createDataFrame(payments, "order_id string, payment_value decimal(10,2)"))
+
+
+def scored_alone(orders, customers, payments):
+    """The same counts, from one sorted list per month and score."""
+    paid = {o: [v for p, v in payments if p == o] for o, *_ in orders}
+    bought = [(at, p, sum(v for v in paid[o] if v is not None) if any(v is not None for v in paid[o]) else None)
+              for o, c, status, at, _ in orders for d, p in customers if c == d and status == "delivered" and at and paid[o]]
+    before, counts = {}, Counter()
+    for month in range(min(b[0] for b in bought).month, max(b[0] for b in bought).month + 1):
+        own = defaultdict(list)
+        for at, p, value in bought:
+            if at.month <= month:
+                own[p].append((at, value))
+        amounts = {p: [v for _, v in rows if v is not None] for p, rows in own.items()}
+        figures = [{p: max(at.timestamp() for at, _ in rows) for p, rows in own.items()},
+                   {p: len(rows) for p, rows in own.items()}, {p: sum(v) if v else None for p, v in amounts.items()}]
+        scores = defaultdict(list)
+        for figure in figures:
+            ranked = sorted(own, key=lambda p: (figure[p] is None, -(figure[p] or 0), p is not None, p or ""))
+            for tile, part in enumerate(np.array_split(np.arange(len(ranked)), 5), 1):
+                for i in part:
+                    scores[ranked[i]].append(tile)
+        now = {p: next((name for name, rule in SEGMENT_RULES if rule(*s)), DEFAULT_SEGMENT) for p, s in scores.items()}
+        counts.update((f"2018-{month:02}", before.get(p, "New"), segment) for p, segment in now.items())
+        before = now
+    return counts
+
+
+@pytest.mark.parametrize("persons", [4, 90])
+def test_migration_on_odd_rows(spark, monkeypatch, persons):
+    monkeypatch.setattr(migration, "RUN_BITS", 2)
+    shop = small_shop(spark, persons)
+    assert {tuple(r[:3]): r.customers for r in migration_of(spark, *shop).collect()} == scored_alone(*shop)
+
+
+def test_migration_without_orders_is_empty(spark):
+    assert migration_of(spark, [], [("c", "p")], [("o", Decimal(1))]).collect() == []
+
+
+def test_migration_does_not_move_each_person_every_month(spark):
+    rows = migration_of(spark, *small_shop(spark, 90))
+    rows.collect()  # the final plan is known after running it
+    plan = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(customer_unique_id" not in plan
+
+
 def test_cuts_are_the_best_of_all():
     rng = np.random.default_rng(2)
     for n in (7, 8, 13, 16):
