@@ -29,21 +29,17 @@ def newest_versions(rows: DataFrame, key: str) -> DataFrame:
 def merge_batch(spark: SparkSession, table_folder: str, batch: DataFrame, key: str) -> str:
     """Merge ``batch`` into the table stored in ``table_folder``; return the new version's path.
 
-    Rows without a key are left out.  The stored rows are not sorted or grouped: those that the batch names are looked
-    up in it, which Spark does without moving them if the batch is small.
+    Rows without a key are left out.  One full join finds stored rows, changed ones and new ones, so the stored table is read once.
     """
     changes = newest_versions(batch.where(F.col(key).isNotNull()), key)
     path = committed.latest_version(spark, table_folder)
     if path is None:
         return committed.write_version(changes, table_folder)
     stored = spark.read.parquet(path)
-    values = [c for c in stored.columns if c != key]
-    ours, theirs = F.struct(*[F.col(c) for c in (VERSION, *[v for v in values if v != VERSION])]), F.col("_change")
-    packed = changes.select(key, F.struct(VERSION, *[v for v in values if v != VERSION]).alias("_change"))
-    updated = (stored.join(packed, key, "left").withColumn("_kept", F.greatest(ours, theirs))
-               .select(key, *[F.col("_kept")[v].alias(v) for v in values]).select(*stored.columns))
-    added = changes.join(stored.select(key), key, "left_anti").select(*stored.columns)
-    return committed.write_version(updated.unionByName(added), table_folder)
+    values = [VERSION, *[c for c in stored.columns if c not in (key, VERSION)]]
+    ours, theirs = (rows.select(key, F.struct(*values).alias(name)) for rows, name in ((stored, "_stored"), (changes, "_change")))
+    merged = ours.join(theirs, key, "full").select(key, F.greatest("_stored", "_change").alias("_kept"))
+    return committed.write_version(merged.select(key, "_kept.*").select(*stored.columns), table_folder)
 
 
 def stored_rows(spark: SparkSession, table_folder: str) -> DataFrame:

@@ -201,3 +201,13 @@ def test_merges_in_any_order_twice_or_cut_off(spark, scratch):
         spark.createDataFrame([("z", 1, "half", 1)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
             f"{scratch}/{i}/run={committed.new_run_id()}")
         assert sorted(map(tuple, merging.stored_rows(spark, f"{scratch}/{i}").collect())) == [("a", None, 3), ("b", None, None), ("c", "x", 5)]
+
+
+def test_merge_reads_the_stored_table_once(spark, scratch, monkeypatch):
+    schema = "id string, value int, version int"
+    merging.merge_batch(spark, scratch, spark.createDataFrame([("a", 1, 1), ("b", None, 2), ("b", 5, 1), (None, 9, 9)], schema), "id")
+    written, write = [], committed.write_version
+    monkeypatch.setattr(committed, "write_version", lambda rows, folder: written.append(rows) or write(rows, folder))
+    merging.merge_batch(spark, scratch, spark.createDataFrame([("a", None, 2), ("a", None, 2), ("b", 7, 1), ("c", None, None), (None, 1, 1)], schema), "id")
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(tuple(r) for r in merging.stored_rows(spark, scratch).collect()) == [("a", None), ("b", None), ("c", None)]
