@@ -67,6 +67,22 @@ def test_reports_do_not_move_orders_that_lie_together(spark, sf001, report):
         spark.conf.set(limit, before)
 
 
+def test_leaderboard_sums_up_the_categories_once(spark, sf001):
+    with report_updates.tables_by_order(spark, sf001) as tables:
+        rows = jobs.category_leaderboard(spark, tables)
+        rows.collect()  # the final plan is known after running it
+        plan = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(category#\d+, \d+\)", plan)) == 1
+
+
+def test_leaderboard_ranks_missing_figures_lowest(spark):
+    rows = [("a", "5.00", 4.0), ("b", "5.00", None), ("c", None, 3.0), ("d", "7.00", 1.0), ("e", "5.00", 4.0), ("f", None, None), (None, "0.00", 2.0)]
+    performance = spark.createDataFrame(rows, "category string, total_revenue string, avg_review_score double").withColumn("total_revenue", F.col("total_revenue").cast("decimal(22,2)"))
+    found = [(r.performance_type, r.category) for r in catalog.category_leaderboard(performance, 4).collect()]
+    assert found == [("Best Performing", c) for c in ("d", "a", "e", "b")] + [("Worst Performing", c) for c in ("f", "c", None, "b")]
+    assert len(catalog.category_leaderboard(performance, 9).collect()) == 14 and not catalog.category_leaderboard(performance.limit(0)).collect()
+
+
 def test_attached_rows_equal_joined_ones(spark):
     orders = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o2", "c2"), ("o3", "gone"), ("o4", None)], "order_id string, customer_id string")
     buyers = spark.createDataFrame([("c1", "u1", "01", "SP"), ("c2", "u2", "02", "RJ"), ("c2", "u3", "03", None)],
